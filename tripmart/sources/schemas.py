@@ -84,14 +84,17 @@ TRIPS_TABLE_COLUMNS = (
 TRIPS_COLUMNS = tuple(name for name, _, _ in TRIPS_TABLE_COLUMNS)
 
 
-def _frame_type(sql_type: str) -> str:
-    """Type a column has in a DataFrame: varchar(n) is carried as string."""
-    return "string" if sql_type.startswith("varchar") else sql_type
+def frame_type(sql_type: str) -> T.DataType:
+    """Type a table column has in a DataFrame; varchar(n) is carried as string."""
+    if sql_type.startswith("varchar"):
+        return T.StringType()
+    if sql_type.startswith("decimal"):
+        precision, scale = sql_type[len("decimal(") : -1].split(",")
+        return T.DecimalType(int(precision), int(scale))
+    return {"int": T.IntegerType(), "date": T.DateType(), "timestamp_ntz": T.TimestampNTZType()}[sql_type]
 
 
-TRIPS_SCHEMA = T.StructType.fromDDL(
-    ", ".join(f"{name} {_frame_type(sql_type)}" for name, sql_type, _ in TRIPS_TABLE_COLUMNS)
-)
+TRIPS_SCHEMA = T.StructType([T.StructField(name, frame_type(sql_type)) for name, sql_type, _ in TRIPS_TABLE_COLUMNS])
 
 # The 24 columns of a ride-hail trip record.
 RIDE_SCHEMA = T.StructType(
