@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripmart.operators.summary import in_order
 from tripmart.sources.lake import refuse_overlap
 from tripmart.sources.tables import DISTRIBUTION_KEY, SORT_KEY, quote_name, table_location
 
@@ -177,5 +178,5 @@ def layout_audit(spark: SparkSession, table: str) -> DataFrame:
             F.min("pickup_hour").alias("min_hour"),
             F.max("pickup_hour").alias("max_hour"),
         )
-        .orderBy("pickup_date")
+        .transform(in_order, "pickup_date")
     )

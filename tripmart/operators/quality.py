@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.functions import columns as C
+from tripmart.operators.summary import in_order
 from tripmart.operators.cleaning import DROPOFF, PICKUP, REJECTION_REASONS, rule_reason
 from tripmart.sources.schemas import RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA
 
@@ -55,7 +56,7 @@ def cleaning_rejections(raw: DataFrame) -> DataFrame:
         .groupBy("reason")
         .agg(F.sum("records").alias("records"))
         .filter(F.col("records") > 0)
-        .orderBy(C.bucket_order("reason", REJECTION_REASONS))
+        .transform(in_order, C.bucket_order("reason", REJECTION_REASONS))
     )
 
 

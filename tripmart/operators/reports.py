@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions import columns as C
 from tripmart.operators.cleaning import require_zones
-from tripmart.operators.summary import summarize
+from tripmart.operators.summary import in_order, summarize
 
 REPORT_NAMES = (
     "daily_revenue",
@@ -46,7 +46,7 @@ def daily_revenue(trips: DataFrame) -> DataFrame:
             ("total_tips", "sum", "tip_amount"),
             ("avg_trip_distance", "mean", "trip_distance"),
         ],
-    ).orderBy("pickup_date")
+    ).transform(in_order, "pickup_date")
 
 
 def peak_hour_analysis(trips: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def peak_hour_analysis(trips: DataFrame) -> DataFrame:
             ("avg_duration_minutes", "mean", "trip_duration_minutes"),
             ("total_revenue", "sum", "total_amount"),
         ],
-    ).orderBy("pickup_hour")
+    ).transform(in_order, "pickup_hour")
 
 
 def payment_distribution(trips: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def payment_distribution(trips: DataFrame) -> DataFrame:
             ("avg_fare", "mean", "total_amount"),
         ],
     )
-    return share_of_total(grouped).orderBy(F.desc("total_trips"), F.asc("payment_type_desc"))
+    return in_order(share_of_total(grouped), F.desc("total_trips"), F.asc("payment_type_desc"))
 
 
 def top_routes(trips: DataFrame, min_trips: int = 100, k: int = 50) -> DataFrame:
@@ -115,7 +115,7 @@ def _duration_report(trips: DataFrame, bucket: Column) -> DataFrame:
             ("total_revenue", "sum", "total_amount"),
         ],
     )
-    return grouped.orderBy(C.bucket_order("duration_bucket", C.DURATION_BUCKETS))
+    return in_order(grouped, C.bucket_order("duration_bucket", C.DURATION_BUCKETS))
 
 
 def trip_duration_analysis(trips: DataFrame, contiguous: bool = False) -> DataFrame:
@@ -138,7 +138,7 @@ def weekly_revenue(trips: DataFrame) -> DataFrame:
             ("avg_fare", "mean", "total_amount"),
             ("total_tips", "sum", "tip_amount"),
         ],
-    ).orderBy("week_start")
+    ).transform(in_order, "week_start")
 
 
 def report(trips: DataFrame, name: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions import columns as C
 from tripmart.operators.reports import share_of_total
+from tripmart.operators.summary import in_order
 
 RIDE_DURATION_BUCKETS = ("Under 10min", "10-20min", "20-30min", "Over 30min")
 SHARED, SOLO = "Shared", "Solo"
@@ -58,7 +59,7 @@ def rides_by_hour(rides: DataFrame) -> DataFrame:
     return (
         rides.groupBy(C.pickup_hour("pickup_datetime").alias("pickup_hour"))
         .agg(F.count(F.lit(1)).alias("total_trips"))
-        .orderBy("pickup_hour")
+        .transform(in_order, "pickup_hour")
     )
 
 
@@ -67,7 +68,7 @@ def rides_by_day(rides: DataFrame) -> DataFrame:
     return (
         rides.groupBy(C.pickup_date("pickup_datetime").alias("pickup_date"))
         .agg(F.count(F.lit(1)).alias("total_trips"))
-        .orderBy("pickup_date")
+        .transform(in_order, "pickup_date")
     )
 
 
@@ -76,13 +77,13 @@ def ride_duration_breakdown(rides: DataFrame) -> DataFrame:
     grouped = rides.groupBy(ride_duration_bucket("trip_time").alias("duration_bucket")).agg(
         F.count(F.lit(1)).alias("total_trips")
     )
-    return share_of_total(grouped).orderBy(C.bucket_order("duration_bucket", RIDE_DURATION_BUCKETS))
+    return in_order(share_of_total(grouped), C.bucket_order("duration_bucket", RIDE_DURATION_BUCKETS))
 
 
 def shared_vs_solo(rides: DataFrame) -> DataFrame:
     """Count and share of shared and solo rides, most rides first."""
     grouped = rides.groupBy(ride_type().alias("ride_type")).agg(F.count(F.lit(1)).alias("total_trips"))
-    return share_of_total(grouped).orderBy(F.desc("total_trips"), F.asc("ride_type"))
+    return in_order(share_of_total(grouped), F.desc("total_trips"), F.asc("ride_type"))
 
 
 def driver_pay_vs_platform_cut(rides: DataFrame) -> DataFrame:
@@ -98,7 +99,7 @@ def driver_pay_vs_platform_cut(rides: DataFrame) -> DataFrame:
         "pickup_date",
         C.mean_dollars(F.col("pay_cents"), F.col("n_pay")).alias("avg_driver_pay"),
         C.mean_dollars(F.col("cut_cents"), F.col("n_cut")).alias("avg_platform_cut"),
-    ).orderBy("pickup_date")
+    ).transform(in_order, "pickup_date")
 
 
 def ride_headlines(rides: DataFrame) -> DataFrame:

@@ -47,3 +47,13 @@ def summarize(df: DataFrame, keys: Sequence[str], measures: Sequence[Measure]) -
         else:
             raise ValueError(f"unknown measure kind {kind!r}")
     return grouped.select(*out)
+
+
+def in_order(df: DataFrame, *columns: Column | str) -> DataFrame:
+    """Sort a small aggregated result in one task.
+
+    Report results have one row per key (a date, an hour, a label), however many
+    trips they summarize, so gathering them into one partition is cheap and
+    spares the sampling pass a distributed sort runs first.
+    """
+    return df.repartition(1).sortWithinPartitions(*columns)

@@ -18,8 +18,9 @@ from tripmart.operators import checks, maintenance, quality, reports, rides
 from tripmart.operators.cleaning import clean_trips as _clean
 from tripmart.operators.enrichment import conform_trips as _conform
 from tripmart.operators.enrichment import enrich_trips as _enrich
+from tripmart.operators.summary import in_order
 from tripmart.plans.pipeline import build_trips, run_pipeline
-from tripmart.plans.workspace import new_work_folder, unique_name
+from tripmart.plans.workspace import materialize, new_work_folder, unique_name
 from tripmart.sources import lake as lake_io
 from tripmart.sources import raw as raw_io
 from tripmart.sources.schemas import RAW_TRIP_SCHEMA
@@ -147,8 +148,13 @@ def verify_load(spark: SparkSession, zone: str) -> DataFrame:
 
 
 def report_reconciliation(spark: SparkSession, zone: str) -> DataFrame:
-    """Whether each grouped report accounts for every row of the typed table."""
-    return checks.report_reconciliation(_trips(spark, zone))
+    """Whether each grouped report accounts for every row of the typed table.
+
+    The typed rows are stored once, so the five reports and the row count scan
+    the stored columns instead of each repeating the de-duplication.
+    """
+    stored = materialize(_trips(spark, zone), f"{new_work_folder(spark, 'reconcile')}/trips")
+    return checks.report_reconciliation(stored)
 
 
 # Ride-hail panels
@@ -215,7 +221,8 @@ def taxi_etl_replace_month(spark: SparkSession, zone: str) -> DataFrame:
     keys = ["pickup_year", "pickup_month"]
     in_lake = lake_io.read_lake(spark, lake).groupBy(*keys).agg(F.count(F.lit(1)).alias("lake_trips"))
     in_table = spark.table(table).groupBy(*keys).agg(F.count(F.lit(1)).alias("table_trips"))
-    return in_lake.join(in_table, keys, "full_outer").select(*keys, "lake_trips", "table_trips").orderBy(*keys)
+    joined = in_lake.join(in_table, keys, "full_outer").select(*keys, "lake_trips", "table_trips")
+    return in_order(joined, *keys)
 
 
 def lake_partition_counts(spark: SparkSession, zone: str) -> DataFrame:

@@ -33,6 +33,7 @@ def run_pipeline(spark: SparkSession, sources: Sources, lake: str, table: str) -
     table. The table is loaded from the written lake, so both outputs hold the same
     rows and the second write does not repeat the de-duplication shuffle.
 
+    Both counts are gathered while the lake is written, with no extra pass.
     Both writes replace everything, so running again after a stop part-way (during
     either write or between them) leaves exactly what one run leaves: Spark's
     commit protocol keeps a stopped write's files out of sight, and the rerun
@@ -40,11 +41,11 @@ def run_pipeline(spark: SparkSession, sources: Sources, lake: str, table: str) -
     """
     named = source_map(sources)
     refuse_overlap(lake, named.values())
-    raw = read_raw_zone(spark, named)
-    raw_records = raw.count()
-    enriched = enrich_trips(clean_trips(raw))
-    seen = Observation("enriched")
-    write_partitioned(enriched.observe(seen, F.count(F.lit(1)).alias("rows")), lake)
-    enriched_records = seen.get.get("rows", 0)
+    read = Observation("raw")
+    kept = Observation("enriched")
+    raw = read_raw_zone(spark, named).observe(read, F.count(F.lit(1)).alias("rows"))
+    enriched = enrich_trips(clean_trips(raw)).observe(kept, F.count(F.lit(1)).alias("rows"))
+    write_partitioned(enriched, lake)
+    raw_records, enriched_records = read.get.get("rows", 0), kept.get.get("rows", 0)
     reload_table(conform_trips(read_lake(spark, lake)), table)
     return spark.createDataFrame([(raw_records, enriched_records)], STAGE_COUNTS_SCHEMA)

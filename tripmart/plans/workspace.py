@@ -11,7 +11,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -33,3 +33,14 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 def unique_name(prefix: str) -> str:
     """A catalog name no other run uses."""
     return f"{re.sub(r'[^0-9a-zA-Z_]', '_', prefix)}_{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder and return it read back.
+
+    Later queries then scan the stored columns they need instead of recomputing
+    ``df``'s lineage; the folder is on shared storage, so losing an executor
+    loses nothing.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -86,7 +86,8 @@ def lake_partition_counts(lake: DataFrame) -> DataFrame:
             F.min("pickup_date").alias("earliest_pickup_date"),
             F.max("pickup_date").alias("latest_pickup_date"),
         )
-        .orderBy(*LAKE_PARTITION_COLUMNS)
+        .repartition(1)
+        .sortWithinPartitions(*LAKE_PARTITION_COLUMNS)
     )
 
 
