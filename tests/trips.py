@@ -1,4 +1,4 @@
-"""Small raw trip rows built by the tests, starting from one plain base trip."""
+"""Small raw trip rows made up for the tests, starting from one plain base trip."""
 
 from __future__ import annotations
 

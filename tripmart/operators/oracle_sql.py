@@ -283,7 +283,25 @@ UNION ALL SELECT 'vw_ride_duration_breakdown', (SELECT COUNT(*) FROM (SELECT DIS
 UNION ALL SELECT 'vw_shared_vs_solo', COUNT(DISTINCT CASE WHEN shared_match_flag = 'Y' THEN 'Shared' ELSE 'Solo' END) FROM hail_rides
 UNION ALL SELECT 'vw_driver_pay_vs_platform_cut', COUNT(DISTINCT CAST(pickup_datetime AS DATE)) FROM hail_rides"""
 
+ZONE_DEMAND_SQL = f"""WITH {TRIPS_CTE}
+SELECT pu_location_id AS pickup_zone, pickup_hour, COUNT(*) AS total_trips, {_sum('total_amount')} AS total_revenue,
+    {_mean('total_amount')} AS avg_fare
+FROM trips GROUP BY 1, 2 ORDER BY 1 NULLS LAST, 2"""
+
+RIDES_BY_PLATFORM_SQL = f"""SELECT hvfhs_license_num, COUNT(*) AS total_trips,
+    CAST(COUNT(*) FILTER (WHERE shared_match_flag = 'Y') AS BIGINT) AS shared_trips,
+    {_share("COUNT(*) FILTER (WHERE shared_match_flag = 'Y')", 'COUNT(*)')} AS shared_share,
+    {_mean(_PAY)} AS avg_driver_pay, {_mean(_CUT)} AS avg_platform_cut
+FROM hail_rides GROUP BY 1 ORDER BY total_trips DESC, hvfhs_license_num"""
+
+RIDES_BY_BASE_SQL = f"""SELECT upper(trim(dispatching_base_num)) AS dispatching_base, COUNT(*) AS total_trips,
+    {_share('COUNT(*)', '(SELECT COUNT(*) FROM hail_rides)')} AS percentage_share
+FROM hail_rides GROUP BY 1 ORDER BY total_trips DESC, dispatching_base"""
+
 ORACLE_SQL = {
+    "zone_demand": ZONE_DEMAND_SQL,
+    "rides_by_platform": RIDES_BY_PLATFORM_SQL,
+    "rides_by_base": RIDES_BY_BASE_SQL,
     "clean_trips": CLEAN_TRIPS_SQL,
     "enrich_trips": ENRICH_TRIPS_SQL,
     "conform_trips": CONFORM_TRIPS_SQL,

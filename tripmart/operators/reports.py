@@ -151,3 +151,21 @@ def report(trips: DataFrame, name: str) -> DataFrame:
         "trip_duration_analysis": trip_duration_analysis,
         "weekly_revenue": weekly_revenue,
     }[name](trips)
+
+
+def zone_demand(trips: DataFrame) -> DataFrame:
+    """Trips, revenue and mean charge per pickup zone and hour of day.
+
+    Trips without a pickup zone form their own group, listed last. The busiest
+    zone is summed map-side before the shuffle like every other.
+    """
+    grouped = summarize(
+        trips.withColumnRenamed("pu_location_id", "pickup_zone"),
+        ["pickup_zone", "pickup_hour"],
+        [
+            ("total_trips", "count", None),
+            ("total_revenue", "sum", "total_amount"),
+            ("avg_fare", "mean", "total_amount"),
+        ],
+    )
+    return in_order(grouped, F.asc_nulls_last("pickup_zone"), F.asc("pickup_hour"))

@@ -136,3 +136,41 @@ def panel(rides: DataFrame, name: str) -> DataFrame:
         "shared_vs_solo": shared_vs_solo,
         "driver_pay_vs_platform_cut": driver_pay_vs_platform_cut,
     }[name](rides)
+
+
+def base_code(code: Column | str = "dispatching_base_num") -> Column:
+    """A dispatching base code in its clean form: blanks trimmed, upper case."""
+    c = F.col(code) if isinstance(code, str) else code
+    return F.upper(F.trim(c))
+
+
+def rides_by_platform(rides: DataFrame) -> DataFrame:
+    """Per platform licence: rides, shared rides and their share, mean driver pay and mean platform cut.
+
+    One licence holds most rides; the partial aggregate before the shuffle keeps
+    that from concentrating rows in one task.
+    """
+    cut, pay = platform_cut_cents()
+    grouped = rides.groupBy("hvfhs_license_num").agg(
+        F.count(F.lit(1)).alias("total_trips"),
+        F.sum(F.when(ride_type() == SHARED, 1).otherwise(0)).alias("shared_trips"),
+        F.sum(pay).alias("pay_cents"),
+        F.count(pay).alias("n_pay"),
+        F.sum(cut).alias("cut_cents"),
+        F.count(cut).alias("n_cut"),
+    )
+    out = grouped.select(
+        "hvfhs_license_num",
+        "total_trips",
+        F.col("shared_trips").cast("long").alias("shared_trips"),
+        C.percent_share(F.col("shared_trips"), F.col("total_trips")).alias("shared_share"),
+        C.mean_dollars(F.col("pay_cents"), F.col("n_pay")).alias("avg_driver_pay"),
+        C.mean_dollars(F.col("cut_cents"), F.col("n_cut")).alias("avg_platform_cut"),
+    )
+    return in_order(out, F.desc("total_trips"), F.asc("hvfhs_license_num"))
+
+
+def rides_by_base(rides: DataFrame) -> DataFrame:
+    """Rides and share of all rides per dispatching base, codes in clean form."""
+    grouped = rides.groupBy(base_code().alias("dispatching_base")).agg(F.count(F.lit(1)).alias("total_trips"))
+    return in_order(share_of_total(grouped), F.desc("total_trips"), F.asc("dispatching_base"))

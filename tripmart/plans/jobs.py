@@ -142,6 +142,11 @@ def weekly_revenue(spark: SparkSession, zone: str) -> DataFrame:
     return reports.weekly_revenue(_trips(spark, zone))
 
 
+def zone_demand(spark: SparkSession, zone: str) -> DataFrame:
+    """Trips and revenue per pickup zone and hour of day."""
+    return reports.zone_demand(_trips(spark, zone))
+
+
 def verify_load(spark: SparkSession, zone: str) -> DataFrame:
     """Row count, date coverage and revenue totals of the typed table."""
     return checks.verify_load(_trips(spark, zone))
@@ -194,6 +199,16 @@ def ride_headlines(spark: SparkSession, zone: str) -> DataFrame:
     return rides.ride_headlines(_rides(spark, zone))
 
 
+def rides_by_platform(spark: SparkSession, zone: str) -> DataFrame:
+    """Rides, shared share, driver pay and platform cut per platform licence."""
+    return rides.rides_by_platform(_rides(spark, zone))
+
+
+def rides_by_base(spark: SparkSession, zone: str) -> DataFrame:
+    """Rides per dispatching base, with base codes cleaned."""
+    return rides.rides_by_base(_rides(spark, zone))
+
+
 def publish_ride_panels(spark: SparkSession, zone: str) -> DataFrame:
     """Register the ride files as a table and publish the five panel views."""
     table = unique_name("hail_rides")
