@@ -6,12 +6,14 @@ Times are zone-less and used as stored.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions import columns as C
 from tripmart.operators.reports import share_of_total
 from tripmart.operators.summary import in_order
+from tripmart.sources.schemas import RIDE_SCHEMA
+from tripmart.sources.tables import publish_views
 
 RIDE_DURATION_BUCKETS = ("Under 10min", "10-20min", "20-30min", "Over 30min")
 SHARED, SOLO = "Shared", "Solo"
@@ -174,3 +176,21 @@ def rides_by_base(rides: DataFrame) -> DataFrame:
     """Rides and share of all rides per dispatching base, codes in clean form."""
     grouped = rides.groupBy(base_code().alias("dispatching_base")).agg(F.count(F.lit(1)).alias("total_trips"))
     return in_order(share_of_total(grouped), F.desc("total_trips"), F.asc("dispatching_base"))
+
+
+def publish_panel_views(spark: SparkSession, table: str, prefix: str = "vw_") -> DataFrame:
+    """Create or replace one view per dashboard panel over the ride table ``table``.
+
+    Returns each view's name and current row count.
+    """
+    queries = {name: (lambda df, n=name: panel(df, n)) for name in PANEL_NAMES}
+    return publish_views(spark, spark.table(table), queries, prefix)
+
+
+def register_ride_files(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Register ride files as an external table with the declared ride schema; files stay in place."""
+    if spark.catalog.tableExists(table):
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, path=path, source="parquet", schema=RIDE_SCHEMA)
+    return spark.table(table)

@@ -24,7 +24,7 @@ from tripmart.plans.workspace import materialize, new_work_folder, unique_name
 from tripmart.sources import lake as lake_io
 from tripmart.sources import raw as raw_io
 from tripmart.sources.schemas import RAW_TRIP_SCHEMA
-from tripmart.sources.tables import create_trips_table, publish_views
+from tripmart.sources.tables import create_trips_table
 
 # Monthly metered-taxi drops in the raw zone, in arrival order (July, then August 2025).
 TAXI_DROPS = ("taxi_trips", "taxi_trips_next")
@@ -212,9 +212,8 @@ def rides_by_base(spark: SparkSession, zone: str) -> DataFrame:
 def publish_ride_panels(spark: SparkSession, zone: str) -> DataFrame:
     """Register the ride files as a table and publish the five panel views."""
     table = unique_name("hail_rides")
-    spark.catalog.createTable(table, path=ride_files(zone), source="parquet", schema=raw_io.RIDE_SCHEMA)
-    panels = {name: (lambda df, n=name: rides.panel(df, n)) for name in rides.PANEL_NAMES}
-    return publish_views(spark, spark.table(table), panels)
+    rides.register_ride_files(spark, ride_files(zone), table)
+    return rides.publish_panel_views(spark, table)
 
 
 # Batch load, lake and table
@@ -261,8 +260,7 @@ def register_lake_table(spark: SparkSession, zone: str) -> DataFrame:
 def publish_report_views(spark: SparkSession, zone: str) -> DataFrame:
     """Publish the six reports as views over a loaded typed table."""
     _, _, table, _ = _load(spark, zone)
-    queries = {name: (lambda df, n=name: reports.report(df, n)) for name in reports.REPORT_NAMES}
-    return publish_views(spark, spark.table(table), queries)
+    return reports.publish_report_views(spark, table)
 
 
 # Maintenance

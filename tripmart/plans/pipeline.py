@@ -31,7 +31,8 @@ def run_pipeline(spark: SparkSession, sources: Sources, lake: str, table: str) -
     declared schema; clean and enrich; replace the whole lake folder, partitioned
     by pickup year and month; read the lake back, conform it and fully reload the
     table. The table is loaded from the written lake, so both outputs hold the same
-    rows and the second write does not repeat the de-duplication shuffle.
+    rows and the second write repeats neither the de-duplication nor, since lake
+    files hold whole dates, a regrouping by date.
 
     Both counts are gathered while the lake is written, with no extra pass.
     Both writes replace everything, so running again after a stop part-way (during
@@ -47,5 +48,5 @@ def run_pipeline(spark: SparkSession, sources: Sources, lake: str, table: str) -
     enriched = enrich_trips(clean_trips(raw)).observe(kept, F.count(F.lit(1)).alias("rows"))
     write_partitioned(enriched, lake)
     raw_records, enriched_records = read.get.get("rows", 0), kept.get.get("rows", 0)
-    reload_table(conform_trips(read_lake(spark, lake)), table)
+    reload_table(conform_trips(read_lake(spark, lake)), table, dates_together=True)
     return spark.createDataFrame([(raw_records, enriched_records)], STAGE_COUNTS_SCHEMA)

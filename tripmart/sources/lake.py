@@ -44,17 +44,25 @@ def refuse_overlap(target: str, sources: Iterable[str], what: str = "lake folder
 
 
 def write_partitioned(
-    df: DataFrame, path: str, by: tuple[str, ...] = LAKE_PARTITION_COLUMNS
+    df: DataFrame,
+    path: str,
+    by: tuple[str, ...] = LAKE_PARTITION_COLUMNS,
+    *,
+    cluster: tuple[str, ...] = ("pickup_date",),
+    order: tuple[str, ...] = ("pickup_date", "pickup_hour"),
 ) -> None:
     """Replace the whole folder with ``df`` partitioned by ``by``.
 
     Every existing partition goes, including ones this write does not produce.
-    Rows are rebalanced on the partition columns first, so each partition is
-    written as a few large files rather than one file per shuffle task; adaptive
-    execution splits a partition that is too big for one task.
+    Rows are rebalanced on the partition columns plus ``cluster``, so each file
+    holds whole pickup dates, and sorted by ``order`` inside each file. Files stay
+    few and large, a date-range read skips files by their min/max statistics, and
+    a reader that needs dates together (the bucketed table load) needs no
+    shuffle. Adaptive execution splits a date too large for one task.
     """
     (
-        df.hint("rebalance", *by)
+        df.hint("rebalance", *by, *cluster)
+        .sortWithinPartitions(*by, *order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(*by)

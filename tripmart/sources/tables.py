@@ -67,18 +67,20 @@ def table_location(spark: SparkSession, table: str) -> str:
     raise ValueError(f"table {table} has no location")
 
 
-def reload_table(trips: DataFrame, table: str) -> None:
+def reload_table(trips: DataFrame, table: str, *, dates_together: bool = False) -> None:
     """Empty the existing table and load ``trips`` into it, keeping its definition.
 
     The insert is positional, in the table's declared column order. For a bucketed
     table the rows are first rebalanced on the bucket columns, so each date is
-    written by one task (Spark's adaptive execution splits an oversized date
-    across several tasks instead of letting one task hold it all).
+    written by one task (adaptive execution splits an oversized date across
+    several tasks instead of letting one task hold it all). ``dates_together``
+    says the input already keeps each date in few partitions, as lake files do,
+    and skips that shuffle.
     """
     spark = trips.sparkSession
     keys = bucket_columns(spark, table)
     rows = trips.select(*TRIPS_COLUMNS)
-    if keys:
+    if keys and not dates_together:
         rows = rows.hint("rebalance", *keys)
     rows.write.insertInto(table, overwrite=True)
 
