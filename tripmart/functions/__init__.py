@@ -13,6 +13,8 @@ from tripmart.functions.columns import (
     pickup_date,
     pickup_day,
     pickup_hour,
+    pickup_month,
+    pickup_year,
     revenue_per_mile,
     to_money,
     trip_duration,
@@ -32,6 +34,8 @@ __all__ = [
     "pickup_date",
     "pickup_day",
     "pickup_hour",
+    "pickup_month",
+    "pickup_year",
     "revenue_per_mile",
     "to_money",
     "trip_duration",

@@ -48,6 +48,16 @@ def pickup_date(pickup: Column | str) -> Column:
     return F.to_date(_col(pickup))
 
 
+def pickup_month(pickup: Column | str) -> Column:
+    """Calendar month, 1-12; with the year it names the lake partition."""
+    return F.month(_col(pickup))
+
+
+def pickup_year(pickup: Column | str) -> Column:
+    """Calendar year."""
+    return F.year(_col(pickup))
+
+
 def revenue_per_mile(total_amount: Column | str, trip_distance: Column | str) -> Column:
     """Total per mile to 2 places (half away from zero on the shortest decimal form).
 
@@ -134,8 +144,3 @@ def percent_share(part: Column, whole: Column) -> Column:
     """part * 100 / whole, rounded half away from zero to 2 places; NULL when whole is 0."""
     return F.when(whole > 0, _half_away_quotient(part.cast("long") * 10000, whole.cast("long")) / 100.0)
 
-
-def money_sum(amount: Column | str, alias: str) -> tuple[Column, Column]:
-    """Aggregates (sum in cents, count of non-NULL values) for a decimal(10,2) column."""
-    a = _col(amount)
-    return F.sum(cents(a)).alias(f"{alias}__cents"), F.count(a).alias(f"{alias}__n")

@@ -18,8 +18,8 @@ def add_trip_features(df: DataFrame) -> DataFrame:
             "pickup_hour": C.pickup_hour(PICKUP),
             "pickup_day": C.pickup_day(PICKUP),
             "pickup_date": C.pickup_date(PICKUP),
-            "pickup_month": F.month(PICKUP),
-            "pickup_year": F.year(PICKUP),
+            "pickup_month": C.pickup_month(PICKUP),
+            "pickup_year": C.pickup_year(PICKUP),
             "revenue_per_mile": C.revenue_per_mile("total_amount", "trip_distance"),
             "payment_type_desc": C.payment_label("payment_type"),
         }
