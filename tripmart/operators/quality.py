@@ -102,8 +102,12 @@ def quarantine_invalid_trips(raw: DataFrame, source_column: str = "source_table"
 
 
 def write_quarantine(quarantined: DataFrame, path: str) -> None:
-    """Write quarantined rows to their own new folder, one sub-folder per reason."""
-    quarantined.write.mode("errorifexists").partitionBy("reason").parquet(path)
+    """Write quarantined rows to their own new folder, one sub-folder per reason.
+
+    Rows are rebalanced on the reason first, so each reason is written as a few
+    files rather than one small file per input task.
+    """
+    quarantined.hint("rebalance", "reason").write.mode("errorifexists").partitionBy("reason").parquet(path)
 
 
 
