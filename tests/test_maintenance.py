@@ -12,7 +12,7 @@ from tripmart.plans.workspace import unique_name
 
 @pytest.fixture(scope="module")
 def loaded(spark, data_dir):
-    work, lake, table, _ = jobs._load(spark, f"{data_dir}/sf0.01")
+    work, lake, table, _ = jobs.load_zone(spark, f"{data_dir}/sf0.01")
     return work, table
 
 

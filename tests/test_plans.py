@@ -17,7 +17,7 @@ def test_row_rules_reach_the_scan(spark, data_dir):
 
 
 def test_ride_panels_read_only_needed_columns(spark, data_dir):
-    plan = _plan(rides.rides_by_hour(jobs._rides(spark, f"{data_dir}/sf0.001")))
+    plan = _plan(rides.rides_by_hour(jobs.read_ride_feed(spark, f"{data_dir}/sf0.001")))
     assert "ReadSchema: struct<pickup_datetime:timestamp_ntz>" in plan
 
 
@@ -30,7 +30,7 @@ def test_no_python_evaluation(spark, data_dir):
     zone = f"{data_dir}/sf0.001"
     t = build_trips(spark, jobs.taxi_sources(zone))
     frames = [reports.report(t, n) for n in reports.REPORT_NAMES]
-    frames += [rides.panel(jobs._rides(spark, zone), n) for n in rides.PANEL_NAMES]
+    frames += [rides.panel(jobs.read_ride_feed(spark, zone), n) for n in rides.PANEL_NAMES]
     for df in frames:
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tripmart.sources.schemas import RAW_TRIP_COLUMNS
 
 MAX_PASSENGERS = 6
+MAX_TRIP_MINUTES = 300
 
 PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
 
@@ -46,10 +47,14 @@ def drop_duplicate_trips(df: DataFrame, columns: tuple[str, ...] = RAW_TRIP_COLU
     return df.dropDuplicates(list(columns))
 
 
-def require_duration_range(df: DataFrame, max_minutes: float = 300) -> DataFrame:
+def duration_in_range(minutes: Column, max_minutes: float = MAX_TRIP_MINUTES) -> Column:
+    """Whether a duration lies strictly between 0 and ``max_minutes`` minutes."""
+    return (minutes > 0) & (minutes < max_minutes)
+
+
+def require_duration_range(df: DataFrame, max_minutes: float = MAX_TRIP_MINUTES) -> DataFrame:
     """Keep trips lasting strictly between 0 and ``max_minutes`` minutes (unrounded)."""
-    m = F.col("trip_duration_minutes")
-    return df.filter((m > 0) & (m < max_minutes))
+    return df.filter(duration_in_range(F.col("trip_duration_minutes"), max_minutes))
 
 
 def require_zones(df: DataFrame, pickup: str = "pu_location_id", dropoff: str = "do_location_id") -> DataFrame:

@@ -7,21 +7,18 @@ network as one row per input partition, never as one huge group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.functions import columns as C
+from tripmart.operators.cleaning import DROPOFF, PICKUP, REJECTION_REASONS, duration_in_range, rule_reason
 from tripmart.operators.summary import in_order
-from tripmart.operators.cleaning import DROPOFF, PICKUP, REJECTION_REASONS, rule_reason
 from tripmart.sources.schemas import RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA
 
-MAX_MINUTES = 300
 
-
-def _duration_ok() -> F.Column:
-    m = C.trip_duration(PICKUP, DROPOFF)
-    return (m > 0) & (m < MAX_MINUTES)
+def _duration_ok() -> Column:
+    return duration_in_range(C.trip_duration(PICKUP, DROPOFF))
 
 
 def duplicate_trip_groups(raw: DataFrame) -> DataFrame:
@@ -88,15 +85,13 @@ def quarantine_invalid_trips(raw: DataFrame, source_column: str = "source_table"
         (F.col("n") - F.col("keeper").cast("long")).alias("duplicates"),
         (F.col("keeper") & ~_duration_ok()).alias("bad_duration"),
     ).filter((F.col("duplicates") > 0) | F.col("bad_duration"))
+    no_reason = F.array().cast("array<string>")
+    reasons = F.concat(
+        F.array_repeat(F.lit("duplicate"), F.col("duplicates").cast("int")),
+        F.when(F.col("bad_duration"), F.array(F.lit("bad_duration"))).otherwise(no_reason),
+    )
     expanded = dropped.repartition(*RAW_TRIP_COLUMNS, source_column, "part").select(
-        *RAW_TRIP_COLUMNS,
-        source_column,
-        F.explode(
-            F.concat(
-                F.array_repeat(F.lit("duplicate"), F.col("duplicates").cast("int")),
-                F.when(F.col("bad_duration"), F.array(F.lit("bad_duration"))).otherwise(F.array().cast("array<string>")),
-            )
-        ).alias("reason"),
+        *RAW_TRIP_COLUMNS, source_column, F.explode(reasons).alias("reason")
     )
     return failed.unionByName(expanded)
 
@@ -110,7 +105,6 @@ def write_quarantine(quarantined: DataFrame, path: str) -> None:
     quarantined.hint("rebalance", "reason").write.mode("errorifexists").partitionBy("reason").parquet(path)
 
 
-
 def quarantine_schema(source_column: str = "source_table") -> T.StructType:
     """Columns of quarantined rows: the 19 raw columns, the source and the reason."""
     return T.StructType(

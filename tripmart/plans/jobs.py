@@ -10,6 +10,7 @@ tables under new names, so runs never collide.
 from __future__ import annotations
 
 import datetime as dt
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,13 +55,22 @@ def _trips(spark: SparkSession, zone: str) -> DataFrame:
     return build_trips(spark, taxi_sources(zone))
 
 
-def _load(spark: SparkSession, zone: str, drops: tuple[str, ...] = TAXI_DROPS, *, work: str | None = None):
+class Loaded(NamedTuple):
+    """Where a batch load put its outputs, and its stage counts."""
+
+    work: str
+    lake: str
+    table: str
+    counts: DataFrame
+
+
+def load_zone(spark: SparkSession, zone: str, drops: tuple[str, ...] = TAXI_DROPS) -> Loaded:
     """Run the batch load into a new lake folder and a new bucketed typed table."""
-    work = work or new_work_folder(spark, "load")
+    work = new_work_folder(spark, "load")
     table = unique_name("trips")
     create_trips_table(spark, table, location=f"{work}/table", buckets=TABLE_BUCKETS)
     counts = run_pipeline(spark, taxi_sources(zone, drops), f"{work}/lake", table)
-    return work, f"{work}/lake", table, counts
+    return Loaded(work, f"{work}/lake", table, counts)
 
 
 # Cleaning and enrichment
@@ -165,48 +175,49 @@ def report_reconciliation(spark: SparkSession, zone: str) -> DataFrame:
 # Ride-hail panels
 
 
-def _rides(spark: SparkSession, zone: str) -> DataFrame:
+def read_ride_feed(spark: SparkSession, zone: str) -> DataFrame:
+    """The raw zone's ride-hail records with the declared schema."""
     return raw_io.read_rides(spark, ride_files(zone))
 
 
 def rides_by_hour(spark: SparkSession, zone: str) -> DataFrame:
     """Rides per hour of day."""
-    return rides.rides_by_hour(_rides(spark, zone))
+    return rides.rides_by_hour(read_ride_feed(spark, zone))
 
 
 def rides_by_day(spark: SparkSession, zone: str) -> DataFrame:
     """Rides per pickup date."""
-    return rides.rides_by_day(_rides(spark, zone))
+    return rides.rides_by_day(read_ride_feed(spark, zone))
 
 
 def ride_duration_breakdown(spark: SparkSession, zone: str) -> DataFrame:
     """Rides per panel duration bucket."""
-    return rides.ride_duration_breakdown(_rides(spark, zone))
+    return rides.ride_duration_breakdown(read_ride_feed(spark, zone))
 
 
 def shared_vs_solo(spark: SparkSession, zone: str) -> DataFrame:
     """Shared and solo rides."""
-    return rides.shared_vs_solo(_rides(spark, zone))
+    return rides.shared_vs_solo(read_ride_feed(spark, zone))
 
 
 def driver_pay_vs_platform_cut(spark: SparkSession, zone: str) -> DataFrame:
     """Daily mean driver pay and platform cut."""
-    return rides.driver_pay_vs_platform_cut(_rides(spark, zone))
+    return rides.driver_pay_vs_platform_cut(read_ride_feed(spark, zone))
 
 
 def ride_headlines(spark: SparkSession, zone: str) -> DataFrame:
     """Headline ride-hail figures."""
-    return rides.ride_headlines(_rides(spark, zone))
+    return rides.ride_headlines(read_ride_feed(spark, zone))
 
 
 def rides_by_platform(spark: SparkSession, zone: str) -> DataFrame:
     """Rides, shared share, driver pay and platform cut per platform licence."""
-    return rides.rides_by_platform(_rides(spark, zone))
+    return rides.rides_by_platform(read_ride_feed(spark, zone))
 
 
 def rides_by_base(spark: SparkSession, zone: str) -> DataFrame:
     """Rides per dispatching base, with base codes cleaned."""
-    return rides.rides_by_base(_rides(spark, zone))
+    return rides.rides_by_base(read_ride_feed(spark, zone))
 
 
 def publish_ride_panels(spark: SparkSession, zone: str) -> DataFrame:
@@ -221,7 +232,7 @@ def publish_ride_panels(spark: SparkSession, zone: str) -> DataFrame:
 
 def taxi_etl_run(spark: SparkSession, zone: str) -> DataFrame:
     """The whole batch load into a new lake folder and typed table; stage counts."""
-    return _load(spark, zone)[3]
+    return load_zone(spark, zone).counts
 
 
 def taxi_etl_replace_month(spark: SparkSession, zone: str) -> DataFrame:
@@ -230,7 +241,8 @@ def taxi_etl_replace_month(spark: SparkSession, zone: str) -> DataFrame:
     Returns, per year-month partition left in the lake, its rows and the table's
     rows for that month; only the second drop's trips remain.
     """
-    work, lake, table, _ = _load(spark, zone, TAXI_DROPS[:1])
+    first = load_zone(spark, zone, TAXI_DROPS[:1])
+    lake, table = first.lake, first.table
     run_pipeline(spark, taxi_sources(zone, TAXI_DROPS[1:2]), lake, table)
     keys = ["pickup_year", "pickup_month"]
     in_lake = lake_io.read_lake(spark, lake).groupBy(*keys).agg(F.count(F.lit(1)).alias("lake_trips"))
@@ -241,25 +253,25 @@ def taxi_etl_replace_month(spark: SparkSession, zone: str) -> DataFrame:
 
 def lake_partition_counts(spark: SparkSession, zone: str) -> DataFrame:
     """Rows and date range per lake partition after a load."""
-    _, lake, _, _ = _load(spark, zone)
+    lake = load_zone(spark, zone).lake
     return lake_io.lake_partition_counts(lake_io.read_lake(spark, lake))
 
 
 def daily_revenue_for_date(spark: SparkSession, zone: str, day: dt.date = REPORT_DAY) -> DataFrame:
     """One day's revenue read from the lake, touching only that day's month partition."""
-    _, lake, _, _ = _load(spark, zone)
+    lake = load_zone(spark, zone).lake
     return reports.daily_revenue(_conform(lake_io.read_lake_day(spark, lake, day)))
 
 
 def register_lake_table(spark: SparkSession, zone: str) -> DataFrame:
     """Register a loaded lake as a catalog table; return its rows by name."""
-    _, lake, _, _ = _load(spark, zone)
+    lake = load_zone(spark, zone).lake
     return lake_io.register_lake_table(spark, lake, unique_name("trips_lake"))
 
 
 def publish_report_views(spark: SparkSession, zone: str) -> DataFrame:
     """Publish the six reports as views over a loaded typed table."""
-    _, _, table, _ = _load(spark, zone)
+    table = load_zone(spark, zone).table
     return reports.publish_report_views(spark, table)
 
 
@@ -268,29 +280,31 @@ def publish_report_views(spark: SparkSession, zone: str) -> DataFrame:
 
 def cluster_trips(spark: SparkSession, zone: str, buckets: int = 4) -> DataFrame:
     """Rewrite a loaded typed table bucketed by pickup date; return the new table's rows."""
-    work, _, table, _ = _load(spark, zone)
+    loaded = load_zone(spark, zone)
+    work, table = loaded.work, loaded.table
     return maintenance.cluster_trips(spark.table(table), unique_name("trips_clustered"), buckets, f"{work}/clustered")
 
 
 def compact_trips(spark: SparkSession, zone: str, files: int = 4) -> DataFrame:
     """Rewrite a loaded typed table as a few sorted files at a new location; return them."""
-    work, _, table, _ = _load(spark, zone)
+    loaded = load_zone(spark, zone)
+    work, table = loaded.work, loaded.table
     return maintenance.compact_trips(spark, table, f"{work}/compacted", files)
 
 
 def analyze_trips(spark: SparkSession, zone: str) -> DataFrame:
     """Store and return column statistics of a loaded typed table."""
-    _, _, table, _ = _load(spark, zone)
+    table = load_zone(spark, zone).table
     return maintenance.analyze_trips(spark, table)
 
 
 def schema_audit(spark: SparkSession, zone: str) -> DataFrame:
     """Declared columns of a loaded typed table beside NULL counts and text lengths."""
-    _, _, table, _ = _load(spark, zone)
+    table = load_zone(spark, zone).table
     return maintenance.schema_audit(spark, table)
 
 
 def layout_audit(spark: SparkSession, zone: str) -> DataFrame:
     """How the pickup dates of a loaded typed table spread over its files."""
-    _, _, table, _ = _load(spark, zone)
+    table = load_zone(spark, zone).table
     return maintenance.layout_audit(spark, table)
