@@ -56,3 +56,25 @@ def test_ride_counts_keep_late_records(spark):
     got = {(r.pickup_date, r.pickup_hour): r.total_trips for r in latest_counts(spark, output).collect()}
     assert got == {(dt.date(2025, 7, 10), 18): 3, (dt.date(2025, 7, 10), 9): 1, (dt.date(2009, 1, 1), 0): 1}
     assert latest_counts(spark, f"{work}/nothing").count() == 0
+
+
+def test_ingest_stopped_mid_run_resumes_exactly_once(spark):
+    import time
+
+    work = new_work_folder(spark, "test-stream-stop")
+    landing = {"feed": f"{work}/landing/feed"}
+    os.makedirs(_local(landing["feed"]))
+    lake, checkpoint = f"{work}/lake", f"{work}/checkpoint"
+    for i in range(4):
+        rows = [trip(PULocationID=100 * i + k) for k in range(50)] + [trip(PULocationID=1)]
+        raw_frame(spark, rows).coalesce(1).write.mode("append").parquet(landing["feed"])
+    query = ingest_trip_stream(
+        spark, landing, lake, checkpoint, max_files_per_trigger=1, available_now=False, processing_time="0 seconds"
+    )
+    deadline = time.time() + 60
+    while not query.recentProgress and time.time() < deadline:
+        time.sleep(0.2)
+    query.stop()
+    ingest_trip_stream(spark, landing, lake, checkpoint).awaitTermination()
+    got = sorted(r.PULocationID for r in read_lake(spark, lake).collect())
+    assert got == sorted({100 * i + k for i in range(4) for k in range(50)} | {1})

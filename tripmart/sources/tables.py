@@ -35,8 +35,8 @@ def create_trips_table(
     *,
     location: str | None = None,
     buckets: int | None = None,
-) -> DataFrame:
-    """Create the 27-column typed trip table if absent and return it by name.
+) -> None:
+    """Create the 27-column typed trip table if absent; reports then read it by name.
 
     With ``buckets`` the table is bucketed by pickup date and sorted by date and
     hour, so date groupings and date-range reports read co-located files without
@@ -50,7 +50,6 @@ def create_trips_table(
         )
     where = f"\nLOCATION {_sql_string(location)}" if location else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {quote_name(table)} (\n  {columns}\n) USING parquet{layout}{where}")
-    return spark.table(table)
 
 
 def bucket_columns(spark: SparkSession, table: str) -> list[str]:

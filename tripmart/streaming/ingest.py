@@ -46,6 +46,7 @@ def ingest_trip_stream(
     checkpoint: str,
     *,
     file_schemas: Mapping[str, T.StructType] | None = None,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
@@ -57,10 +58,11 @@ def ingest_trip_stream(
     commit log in the lake folder makes each micro-batch visible exactly once, and
     the checkpoint records which files were read, so a restart neither skips nor
     repeats a file. ``available_now`` processes what has landed and stops;
-    otherwise the stream runs on ``processing_time``.
+    otherwise the stream runs on ``processing_time``. ``max_files_per_trigger``
+    bounds the files, and so the rows, of one micro-batch.
     """
     refuse_overlap(lake, landing.values())
-    trips = enrich_trips(clean_trips(raw_trip_stream(spark, landing, file_schemas)))
+    trips = enrich_trips(clean_trips(raw_trip_stream(spark, landing, file_schemas, max_files_per_trigger)))
     writer = (
         trips.writeStream.format("parquet")
         .outputMode("append")
