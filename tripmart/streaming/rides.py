@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,15 +69,16 @@ def rides_per_hour_stream(
 def latest_counts(spark: SparkSession, output: str) -> DataFrame:
     """The newest complete snapshot of the counts (empty before the first batch).
 
-    Snapshot folders are read as one partitioned dataset; a snapshot whose write
-    was interrupted has no committed files, so it never shows up here.
+    The newest batch id comes from the folder listing, without reading any file.
+    A snapshot whose write was interrupted has no committed files, so it is never
+    picked.
     """
     schema = T.StructType(COUNTS_SCHEMA.fields + [T.StructField("batch", T.LongType())])
     try:
         snapshots = spark.read.schema(schema).parquet(output)
-        latest = snapshots.agg(F.max("batch")).first()[0]
+        batches = {int(m.group(1)) for f in snapshots.inputFiles() if (m := re.search(r"/batch=(\d+)/", f))}
     except AnalysisException:
-        latest = None
-    if latest is None:
+        batches = set()
+    if not batches:
         return spark.createDataFrame([], COUNTS_SCHEMA)
-    return snapshots.filter(F.col("batch") == latest).drop("batch")
+    return snapshots.filter(F.col("batch") == max(batches)).drop("batch")
