@@ -1,12 +1,15 @@
-"""Command-line entry for spark-submit: load, report, panel, quarantine and ingest jobs.
+"""Command-line entry for load, report, panel, quarantine and ingest jobs.
+
+Run as ``python -m tripmart ...`` or through spark-submit with the package shipped
+to the executors (``zip -r tripmart.zip tripmart``).
 
 Examples::
 
-    spark-submit -m tripmart load --source 2025-07=s3://raw/2025-07 --lake s3://lake --table trips
-    spark-submit -m tripmart report daily_revenue --table trips --output s3://reports/daily
-    spark-submit -m tripmart panel rides_by_hour --rides s3://raw/rides --output s3://panels/hourly
-    spark-submit -m tripmart quarantine --source 2025-07=s3://raw/2025-07 --output s3://quarantine/2025-07
-    spark-submit -m tripmart ingest --landing 2025-07=s3://landing/2025-07 --lake s3://lake --checkpoint s3://ckpt
+    spark-submit --py-files tripmart.zip tripmart/__main__.py load --source 2025-07=s3://raw/2025-07 --lake s3://lake --table trips
+    spark-submit --py-files tripmart.zip tripmart/__main__.py report daily_revenue --table trips --output s3://reports/daily
+    spark-submit --py-files tripmart.zip tripmart/__main__.py panel rides_by_hour --rides s3://raw/rides --output s3://panels/hourly
+    spark-submit --py-files tripmart.zip tripmart/__main__.py quarantine --source 2025-07=s3://raw/2025-07 --output s3://quarantine/2025-07
+    spark-submit --py-files tripmart.zip tripmart/__main__.py ingest --landing 2025-07=s3://landing/2025-07 --lake s3://lake --checkpoint s3://ckpt
 """
 
 from __future__ import annotations
