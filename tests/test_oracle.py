@@ -13,7 +13,7 @@ PURE = [
     "daily_revenue", "peak_hour_analysis", "payment_distribution", "top_routes", "trip_duration_analysis",
     "trip_duration_analysis_contiguous", "weekly_revenue", "verify_load", "report_reconciliation",
     "rides_by_hour", "rides_by_day", "ride_duration_breakdown", "shared_vs_solo", "driver_pay_vs_platform_cut",
-    "ride_headlines", "zone_demand", "rides_by_platform", "rides_by_base",
+    "ride_headlines", "zone_demand", "rides_by_platform", "rides_by_base", "rejections_by_drop",
 ]
 WRITING = [
     "taxi_etl_run", "lake_partition_counts", "daily_revenue_for_date", "register_lake_table", "cluster_trips",
@@ -23,7 +23,7 @@ ORDERED = {
     "daily_revenue", "peak_hour_analysis", "payment_distribution", "top_routes", "trip_duration_analysis",
     "trip_duration_analysis_contiguous", "weekly_revenue", "rides_by_hour", "rides_by_day",
     "ride_duration_breakdown", "shared_vs_solo", "driver_pay_vs_platform_cut", "cleaning_rejections",
-    "zone_demand", "rides_by_platform", "rides_by_base",
+    "zone_demand", "rides_by_platform", "rides_by_base", "rejections_by_drop",
 }
 
 

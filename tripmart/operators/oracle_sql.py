@@ -298,7 +298,41 @@ RIDES_BY_BASE_SQL = f"""SELECT upper(trim(dispatching_base_num)) AS dispatching_
     {_share('COUNT(*)', '(SELECT COUNT(*) FROM hail_rides)')} AS percentage_share
 FROM hail_rides GROUP BY 1 ORDER BY total_trips DESC, dispatching_base"""
 
+_REJECTION_ORDER = (
+    "list_position(['missing_pickup', 'missing_dropoff', 'bad_distance', 'bad_fare', 'bad_passengers', "
+    "'duplicate', 'bad_duration', 'kept'], reason)"
+)
+REJECTIONS_BY_DROP_SQL = f"""WITH raw_src AS (
+    SELECT 'taxi_trips' AS source_table, {_RAW_COLUMNS} FROM taxi_trips
+    UNION ALL
+    SELECT 'taxi_trips_next' AS source_table, {_NEXT_COLUMNS} FROM taxi_trips_next
+),
+tagged AS (
+    SELECT *, CASE WHEN tpep_pickup_datetime IS NULL THEN 'missing_pickup'
+                   WHEN tpep_dropoff_datetime IS NULL THEN 'missing_dropoff'
+                   WHEN trip_distance IS NULL OR trip_distance <= 0 THEN 'bad_distance'
+                   WHEN fare_amount IS NULL OR fare_amount <= 0 THEN 'bad_fare'
+                   WHEN passenger_count IS NULL OR passenger_count <= 0 OR passenger_count > 6 THEN 'bad_passengers'
+              END AS rule
+    FROM raw_src
+),
+per AS (SELECT {_RAW_COLUMNS}, source_table, COUNT(*) AS n FROM tagged WHERE rule IS NULL GROUP BY ALL),
+ranked AS (
+    SELECT *, {_DURATION} AS m,
+        source_table = MIN(source_table) OVER (PARTITION BY {_RAW_COLUMNS}) AS keeper
+    FROM per
+),
+parts AS (
+    SELECT source_table, rule AS reason, 1 AS records FROM tagged WHERE rule IS NOT NULL
+    UNION ALL SELECT source_table, 'duplicate', n - CAST(keeper AS INT) FROM ranked
+    UNION ALL SELECT source_table, CASE WHEN m > 0 AND m < 300 THEN 'kept' ELSE 'bad_duration' END, 1
+              FROM ranked WHERE keeper
+)
+SELECT source_table, reason, CAST(SUM(records) AS BIGINT) AS records FROM parts
+GROUP BY 1, 2 HAVING SUM(records) > 0 ORDER BY source_table, {_REJECTION_ORDER}"""
+
 ORACLE_SQL = {
+    "rejections_by_drop": REJECTIONS_BY_DROP_SQL,
     "zone_demand": ZONE_DEMAND_SQL,
     "rides_by_platform": RIDES_BY_PLATFORM_SQL,
     "rides_by_base": RIDES_BY_BASE_SQL,

@@ -116,3 +116,29 @@ def quarantine_schema(source_column: str = "source_table") -> T.StructType:
 def read_quarantine(spark: SparkSession, path: str, source_column: str = "source_table") -> DataFrame:
     """Quarantined rows read back from their folder."""
     return spark.read.schema(quarantine_schema(source_column)).parquet(path)
+
+
+def rejections_by_source(raw: DataFrame, source_column: str = "source_table") -> DataFrame:
+    """Per source drop, raw rows per rejection reason, 'kept' included.
+
+    Reasons follow :func:`cleaning_rejections`; the one kept copy of a row found in
+    several drops belongs to the first drop in name order, as in quarantine. Each
+    drop's records add up to its raw rows.
+    """
+    dropped = (
+        quarantine_invalid_trips(raw, source_column)
+        .groupBy(source_column, "reason")
+        .agg(F.count(F.lit(1)).alias("records"))
+    )
+    totals = raw.groupBy(source_column).agg(F.count(F.lit(1)).alias("raw_rows"))
+    lost = dropped.groupBy(source_column).agg(F.sum("records").alias("lost"))
+    kept = totals.join(lost, source_column, "left").select(
+        source_column,
+        F.lit("kept").alias("reason"),
+        (F.col("raw_rows") - F.coalesce(F.col("lost"), F.lit(0))).alias("records"),
+    )
+    return in_order(
+        dropped.unionByName(kept).filter(F.col("records") > 0),
+        source_column,
+        C.bucket_order("reason", REJECTION_REASONS),
+    )

@@ -101,6 +101,12 @@ def cleaning_rejections(spark: SparkSession, zone: str) -> DataFrame:
     return quality.cleaning_rejections(_raw(spark, zone))
 
 
+def rejections_by_drop(spark: SparkSession, zone: str) -> DataFrame:
+    """Raw rows per rejection reason for each monthly drop."""
+    raw = raw_io.read_raw_zone(spark, taxi_sources(zone), source_column="source_table")
+    return quality.rejections_by_source(raw)
+
+
 def duplicate_trip_groups(spark: SparkSession, zone: str) -> DataFrame:
     """Raw rows arriving more than once, with their number of copies."""
     return quality.duplicate_trip_groups(_raw(spark, zone))
