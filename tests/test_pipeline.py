@@ -13,8 +13,9 @@ from tripmart.operators.enrichment import enrich_trips
 from tripmart.plans import jobs
 from tripmart.plans.pipeline import run_pipeline
 from tripmart.plans.workspace import new_work_folder, unique_name
-from tripmart.sources.lake import read_lake, read_lake_day, register_lake_table
+from tripmart.sources.lake import read_lake, read_lake_day, register_lake_table, write_partitioned
 from tripmart.sources.raw import read_raw_zone
+from tripmart.sources.schemas import RAW_TRIP_SCHEMA
 from tripmart.sources.tables import create_trips_table
 
 
@@ -83,3 +84,11 @@ def test_lake_table_sees_new_partitions(spark, data_dir):
     again = register_lake_table(spark, lake, name)
     assert again.count() == read_lake(spark, lake).count()
     assert again.filter(F.col("pickup_month") == 8).count() > 0
+
+
+def test_empty_lake_registers(spark):
+    lake = f"{new_work_folder(spark, 'test-empty')}/lake"
+    empty = enrich_trips(clean_trips(spark.createDataFrame([], RAW_TRIP_SCHEMA)))
+    write_partitioned(empty, lake)
+    out = register_lake_table(spark, lake, unique_name("empty_lake"))
+    assert out.count() == 0 and out.columns == empty.columns

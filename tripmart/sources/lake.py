@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.sources.schemas import ENRICHED_TRIP_COLUMNS, ENRICHED_TRIP_SCHEMA, LAKE_PARTITION_COLUMNS
-from tripmart.sources.tables import quote_name
+from tripmart.sources.tables import quote_name, sql_string
 
 # Stored layout of a lake folder: data columns, then the partition columns.
 LAKE_SCHEMA = T.StructType(
@@ -103,7 +103,8 @@ def register_lake_table(spark: SparkSession, path: str, table: str) -> DataFrame
     """Register the lake folder as an external table and discover its partitions.
 
     The schema is read from the files and the partition columns from the folder
-    names; every partition folder present is registered. Registering again
+    names; every partition folder present is registered. An empty lake is
+    registered with the lake's declared layout. Registering again
     replaces the catalog entry (never the files), so removed partitions vanish.
     """
     if spark.catalog.tableExists(table):
@@ -111,6 +112,14 @@ def register_lake_table(spark: SparkSession, path: str, table: str) -> DataFrame
         if kind != "EXTERNAL":
             raise ValueError(f"{table} exists as a {kind} table; refusing to replace it")
         spark.sql(f"DROP TABLE {quote_name(table)}")
-    spark.catalog.createTable(table, path=path, source="parquet")
+    if read_lake(spark, path).inputFiles():
+        spark.catalog.createTable(table, path=path, source="parquet")
+    else:
+        # No file to infer from: declare the lake's own layout instead.
+        columns = ", ".join(f"{quote_name(f.name)} {f.dataType.simpleString()}" for f in LAKE_SCHEMA.fields)
+        spark.sql(
+            f"CREATE TABLE {quote_name(table)} ({columns}) USING parquet "
+            f"PARTITIONED BY ({', '.join(LAKE_PARTITION_COLUMNS)}) LOCATION {sql_string(path)}"
+        )
     spark.catalog.recoverPartitions(table)
     return spark.table(table).select(*ENRICHED_TRIP_COLUMNS)

@@ -19,13 +19,14 @@ def quote_name(name: str) -> str:
     return ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
 
 
-def _sql_string(value: str) -> str:
+def sql_string(value: str) -> str:
+    """A SQL string literal of ``value``."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def create_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
     """Create a namespace (database) if absent."""
-    where = f" LOCATION {_sql_string(location)}" if location else ""
+    where = f" LOCATION {sql_string(location)}" if location else ""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_name(namespace)}{where}")
 
 
@@ -48,7 +49,7 @@ def create_trips_table(
         layout = (
             f"\nCLUSTERED BY ({', '.join(DISTRIBUTION_KEY)}) SORTED BY ({', '.join(SORT_KEY)}) INTO {int(buckets)} BUCKETS"
         )
-    where = f"\nLOCATION {_sql_string(location)}" if location else ""
+    where = f"\nLOCATION {sql_string(location)}" if location else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {quote_name(table)} (\n  {columns}\n) USING parquet{layout}{where}")
 
 
