@@ -1,0 +1 @@
+"""Row rules, derived columns, reports, checks, ride panels, data quality and table maintenance."""

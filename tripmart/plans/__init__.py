@@ -1,0 +1 @@
+"""The batch load and ready-to-run jobs over a raw zone folder."""
