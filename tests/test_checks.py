@@ -49,3 +49,11 @@ def test_panel_views(spark, data_dir):
     rides.register_ride_files(spark, jobs.ride_files(f"{data_dir}/sf0.001"), table)
     counts = {r.view_name: r.row_count for r in rides.publish_panel_views(spark, table).collect()}
     assert counts["vw_rides_by_hour"] == 24 and counts["vw_shared_vs_solo"] == 2
+
+
+def test_global_views_are_seen_by_other_sessions(spark, data_dir):
+    table = unique_name("rides")
+    rides.register_ride_files(spark, jobs.ride_files(f"{data_dir}/sf0.001"), table)
+    rides.publish_panel_views(spark, table, prefix="vwg_", scope="global")
+    other = spark.newSession()
+    assert other.table("global_temp.vwg_rides_by_hour").count() == 24

@@ -172,10 +172,10 @@ def zone_demand(trips: DataFrame) -> DataFrame:
     return in_order(grouped, F.asc_nulls_last("pickup_zone"), F.asc("pickup_hour"))
 
 
-def publish_report_views(spark: SparkSession, table: str, prefix: str = "vw_") -> DataFrame:
+def publish_report_views(spark: SparkSession, table: str, prefix: str = "vw_", scope: str = "session") -> DataFrame:
     """Create or replace one view per report over the catalog table ``table``.
 
     Returns each view's name and current row count.
     """
     queries = {name: (lambda df, n=name: report(df, n)) for name in REPORT_NAMES}
-    return publish_views(spark, spark.table(table), queries, prefix)
+    return publish_views(spark, spark.table(table), queries, prefix, scope)

@@ -178,13 +178,13 @@ def rides_by_base(rides: DataFrame) -> DataFrame:
     return in_order(share_of_total(grouped), F.desc("total_trips"), F.asc("dispatching_base"))
 
 
-def publish_panel_views(spark: SparkSession, table: str, prefix: str = "vw_") -> DataFrame:
+def publish_panel_views(spark: SparkSession, table: str, prefix: str = "vw_", scope: str = "session") -> DataFrame:
     """Create or replace one view per dashboard panel over the ride table ``table``.
 
     Returns each view's name and current row count.
     """
     queries = {name: (lambda df, n=name: panel(df, n)) for name in PANEL_NAMES}
-    return publish_views(spark, spark.table(table), queries, prefix)
+    return publish_views(spark, spark.table(table), queries, prefix, scope)
 
 
 def register_ride_files(spark: SparkSession, path: str, table: str) -> DataFrame:

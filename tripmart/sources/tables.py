@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,19 +91,30 @@ def publish_views(
     source: DataFrame,
     queries: Mapping[str, Callable[[DataFrame], DataFrame]],
     prefix: str = "vw_",
+    scope: str = "session",
 ) -> DataFrame:
-    """Create or replace one temporary view per query over ``source``.
+    """Create or replace one view per query over ``source``.
 
     The views keep the query plan, not its result, so they compute when read and
-    show later reloads of the underlying table. Returns each view's name and
-    current row count, counted in one job.
+    show later reloads of the underlying table. ``scope="session"`` makes session
+    views; ``scope="global"`` publishes them in the ``global_temp`` database, seen
+    by every session of the application (for example SQL clients served by it).
+    Returns each view's name and current row count, counted in one job.
     """
+    if scope not in ("session", "global"):
+        raise ValueError("scope must be 'session' or 'global'")
     counts = []
     for name, query in queries.items():
         view = f"{prefix}{name}"
-        query(source).createOrReplaceTempView(view)
-        counts.append(spark.table(view).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(view).alias("view_name"), "row_count"))
-    out = counts[0]
-    for more in counts[1:]:
-        out = out.unionByName(more)
-    return out
+        if scope == "global":
+            query(source).createOrReplaceGlobalTempView(view)
+            qualified = f"global_temp.{view}"
+        else:
+            query(source).createOrReplaceTempView(view)
+            qualified = view
+        counts.append(
+            spark.table(qualified)
+            .agg(F.count(F.lit(1)).alias("row_count"))
+            .select(F.lit(view).alias("view_name"), "row_count")
+        )
+    return functools.reduce(DataFrame.unionByName, counts)
