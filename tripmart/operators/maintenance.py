@@ -87,16 +87,30 @@ def _stat_text(value: str | None, data_type: str) -> str | None:
     return value
 
 
-def analyze_trips(spark: SparkSession, table: str) -> DataFrame:
+NDV_ERROR_CONF = "spark.sql.statistics.ndv.maxError"
+
+
+def analyze_trips(spark: SparkSession, table: str, max_error: float = 0.02) -> DataFrame:
     """Compute and store column statistics with the table, then return them.
 
     ``ANALYZE TABLE ... FOR ALL COLUMNS`` runs as a distributed job and stores
     exact minimum, maximum and NULL counts and an estimated distinct count in the
     catalog; the rows returned are read back from the catalog, one per column.
-    Text columns carry no minimum or maximum.
+    Text columns carry no minimum or maximum. Distinct counts are estimated with
+    relative standard error ``max_error`` (Spark's default, 0.05, can miss a small
+    column by over 10%); the setting applies to this statement only and the
+    session's own value is restored afterwards.
     """
     name = quote_name(table)
-    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")
+    before = spark.conf.get(NDV_ERROR_CONF, None)
+    spark.conf.set(NDV_ERROR_CONF, str(max_error))
+    try:
+        spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")
+    finally:
+        if before is None:
+            spark.conf.unset(NDV_ERROR_CONF)
+        else:
+            spark.conf.set(NDV_ERROR_CONF, before)
     rows = []
     for column in spark.table(table).columns:
         stats = {r["info_name"]: r["info_value"] for r in spark.sql(f"DESCRIBE EXTENDED {name} {quote_name(column)}").collect()}
