@@ -92,3 +92,16 @@ def test_empty_lake_registers(spark):
     write_partitioned(empty, lake)
     out = register_lake_table(spark, lake, unique_name("empty_lake"))
     assert out.count() == 0 and out.columns == empty.columns
+
+
+def test_empty_drop_loads_empty_outputs(spark):
+    from tripmart.operators import checks
+
+    work, lake, table = _fresh(spark)
+    drop = f"{work}/empty_drop"
+    spark.createDataFrame([], RAW_TRIP_SCHEMA).write.parquet(drop)
+    counts = run_pipeline(spark, {"empty": drop}, lake, table).first()
+    assert (counts.raw_records, counts.enriched_records) == (0, 0)
+    assert read_lake(spark, lake).count() == 0 and spark.table(table).count() == 0
+    row = checks.verify_load(spark.table(table)).first()
+    assert row.total_records == 0 and row.earliest_trip is None

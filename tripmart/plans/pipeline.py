@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators.cleaning import clean_trips
 from tripmart.operators.enrichment import conform_trips, enrich_trips
@@ -34,7 +33,8 @@ def run_pipeline(spark: SparkSession, sources: Sources, lake: str, table: str) -
     rows and the second write repeats neither the de-duplication nor, since lake
     files hold whole dates, a regrouping by date.
 
-    Both counts are gathered while the lake is written, with no extra pass.
+    Both counts read no column: Parquet answers them from file footers, and the
+    enriched count is taken from the written lake itself.
     Both writes replace everything, so running again after a stop part-way (during
     either write or between them) leaves exactly what one run leaves: Spark's
     commit protocol keeps a stopped write's files out of sight, and the rerun
@@ -42,11 +42,9 @@ def run_pipeline(spark: SparkSession, sources: Sources, lake: str, table: str) -
     """
     named = source_map(sources)
     refuse_overlap(lake, named.values())
-    read = Observation("raw")
-    kept = Observation("enriched")
-    raw = read_raw_zone(spark, named).observe(read, F.count(F.lit(1)).alias("rows"))
-    enriched = enrich_trips(clean_trips(raw)).observe(kept, F.count(F.lit(1)).alias("rows"))
-    write_partitioned(enriched, lake)
-    raw_records, enriched_records = read.get.get("rows", 0), kept.get.get("rows", 0)
+    raw = read_raw_zone(spark, named)
+    raw_records = raw.count()
+    write_partitioned(enrich_trips(clean_trips(raw)), lake)
+    enriched_records = read_lake(spark, lake).count()
     reload_table(conform_trips(read_lake(spark, lake)), table, dates_together=True)
     return spark.createDataFrame([(raw_records, enriched_records)], STAGE_COUNTS_SCHEMA)
