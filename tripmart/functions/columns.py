@@ -140,6 +140,12 @@ def mean_dollars(total_cents: Column, count: Column) -> Column:
     return F.when(count > 0, _half_away_quotient(total_cents, count) / 100.0)
 
 
+def ratio_2dp(numerator: Column, denominator: Column) -> Column:
+    """numerator / denominator of two whole-number columns, rounded once, half away
+    from zero, to 2 places, in exact long arithmetic; NULL when the denominator is 0."""
+    return F.when(denominator > 0, _half_away_quotient(numerator.cast("long") * 100, denominator.cast("long")) / 100.0)
+
+
 def percent_share(part: Column, whole: Column) -> Column:
     """part * 100 / whole, rounded half away from zero to 2 places; NULL when whole is 0."""
     return F.when(whole > 0, _half_away_quotient(part.cast("long") * 10000, whole.cast("long")) / 100.0)

@@ -194,3 +194,37 @@ def register_ride_files(spark: SparkSession, path: str, table: str) -> DataFrame
     else:
         spark.catalog.createTable(table, path=path, source="parquet", schema=RIDE_SCHEMA)
     return spark.table(table)
+
+
+def ride_wait_times(rides: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per platform licence and pickup hour: rides, and how long riders waited.
+
+    wait = pickup minus request, in minutes. ``avg_wait_minutes`` is the exact mean
+    over rides with a non-negative wait, rounded once, half away from zero, to 2
+    places; ``median_wait_minutes`` is an approximate median (rank error at most
+    1/``accuracy`` of the group) so no group is ever held in memory whole;
+    ``avg_on_scene_minutes`` is the mean of request to driver arrival where the
+    platform reports arrival. Rides with a negative wait count in ``total_trips``
+    but not in the wait figures.
+    """
+    wait = F.unix_timestamp("pickup_datetime") - F.unix_timestamp("request_datetime")
+    on_scene = F.unix_timestamp("on_scene_datetime") - F.unix_timestamp("request_datetime")
+    valid_wait = F.when(wait >= 0, wait)
+    valid_scene = F.when(on_scene >= 0, on_scene)
+    grouped = rides.groupBy("hvfhs_license_num", C.pickup_hour("pickup_datetime").alias("pickup_hour")).agg(
+        F.count(F.lit(1)).alias("total_trips"),
+        F.sum(valid_wait).alias("wait_s"),
+        F.count(valid_wait).alias("n_wait"),
+        F.percentile_approx(valid_wait, 0.5, accuracy).alias("median_wait_s"),
+        F.sum(valid_scene).alias("scene_s"),
+        F.count(valid_scene).alias("n_scene"),
+    )
+    out = grouped.select(
+        "hvfhs_license_num",
+        "pickup_hour",
+        "total_trips",
+        C.ratio_2dp(F.col("wait_s"), F.col("n_wait") * 60).alias("avg_wait_minutes"),
+        C.ratio_2dp(F.col("median_wait_s"), F.lit(60)).alias("median_wait_minutes"),
+        C.ratio_2dp(F.col("scene_s"), F.col("n_scene") * 60).alias("avg_on_scene_minutes"),
+    )
+    return in_order(out, "hvfhs_license_num", "pickup_hour")

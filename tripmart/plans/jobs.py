@@ -221,6 +221,11 @@ def rides_by_platform(spark: SparkSession, zone: str) -> DataFrame:
     return rides.rides_by_platform(read_ride_feed(spark, zone))
 
 
+def ride_wait_times(spark: SparkSession, zone: str) -> DataFrame:
+    """Rides and waits from request to pickup per platform licence and hour of day."""
+    return rides.ride_wait_times(read_ride_feed(spark, zone))
+
+
 def rides_by_base(spark: SparkSession, zone: str) -> DataFrame:
     """Rides per dispatching base, with base codes cleaned."""
     return rides.rides_by_base(read_ride_feed(spark, zone))
