@@ -153,3 +153,13 @@ def test_ride_buckets_and_types(spark):
     assert (head.total_trips, head.peak_hour, head.peak_hour_trips, head.solo_share, head.avg_platform_cut) == (
         6, 8, 6, 83.33, 8.0,
     )
+
+
+def test_shares_and_means_stay_exact_past_double_precision(spark):
+    # A share of 3 trillion trips in 7 trillion, and a mean of 9e15 cents over 3 values.
+    df = spark.createDataFrame([(3_000_000_000_000, 7_000_000_000_000, 9_000_000_000_000_001, 3)], "p long, w long, c long, n long")
+    row = df.select(
+        C.percent_share(F.col("p"), F.col("w")).alias("share"), C.mean_dollars(F.col("c"), F.col("n")).alias("mean")
+    ).first()
+    assert row.share == 42.86
+    assert row.mean == 30_000_000_000_000.0

@@ -120,10 +120,17 @@ def cents(amount: Column | str) -> Column:
 
 
 def _half_away_quotient(numerator: Column, denominator: Column) -> Column:
-    """numerator / denominator rounded half away from zero, in exact long arithmetic."""
+    """numerator / denominator rounded half away from zero, exactly.
+
+    The floor of (2|n| + d) / 2d is taken by subtracting the remainder and dividing
+    an exact multiple in decimal, so the result stays exact past 2**53, where a
+    double quotient could land just below a whole number.
+    """
     twice = F.abs(numerator) * 2 + denominator
     step = denominator * 2
-    return F.signum(numerator).cast("long") * ((twice - twice % step) / step).cast("long")
+    multiple = twice - twice % step
+    whole = (multiple.cast("decimal(20,0)") / step.cast("decimal(20,0)")).cast("long")
+    return F.signum(numerator).cast("long") * whole
 
 
 def dollars(total_cents: Column) -> Column:
