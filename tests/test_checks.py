@@ -57,3 +57,11 @@ def test_global_views_are_seen_by_other_sessions(spark, data_dir):
     rides.publish_panel_views(spark, table, prefix="vwg_", scope="global")
     other = spark.newSession()
     assert other.table("global_temp.vwg_rides_by_hour").count() == 24
+
+
+def test_qualified_table_creates_its_namespace(spark):
+    work = new_work_folder(spark, "test-namespace")
+    namespace = unique_name("trips_ns")
+    create_trips_table(spark, f"{namespace}.trips", location=f"{work}/trips", namespace_location=f"{work}/ns")
+    assert spark.catalog.databaseExists(namespace)
+    assert spark.table(f"{namespace}.trips").count() == 0

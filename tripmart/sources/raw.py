@@ -110,18 +110,19 @@ def raw_schema_check(
     for name, path in source_map(sources).items():
         df = scan_raw_trips(spark, path)
         found = df.schema
-        to_test = [
-            f.name
+        # Declared bigint stored as double: castable only if every value is whole.
+        to_test = {
+            f.name: g.name
             for f in declared.fields
             if (g := _find(found, f.name)) is not None
             and isinstance(f.dataType, T.LongType)
             and isinstance(g.dataType, T.DoubleType)
-        ]
+        }
         whole = {}
         if to_test:
             checks = [
-                F.coalesce(F.min(F.col(_find(found, c).name) == F.floor(F.col(_find(found, c).name))), F.lit(True)).alias(c)
-                for c in to_test
+                F.coalesce(F.min(F.col(stored) == F.floor(F.col(stored))), F.lit(True)).alias(name)
+                for name, stored in to_test.items()
             ]
             whole = df.agg(*checks).first().asDict()
         for field in declared.fields:

@@ -37,13 +37,18 @@ def create_trips_table(
     *,
     location: str | None = None,
     buckets: int | None = None,
+    namespace_location: str | None = None,
 ) -> None:
     """Create the 27-column typed trip table if absent; reports then read it by name.
 
     With ``buckets`` the table is bucketed by pickup date and sorted by date and
     hour, so date groupings and date-range reports read co-located files without
     a shuffle. With ``location`` the table is external and keeps its files there.
+    A qualified name (``namespace.table``) creates the namespace first if absent,
+    at ``namespace_location`` when given.
     """
+    if "." in table:
+        create_namespace(spark, table.rsplit(".", 1)[0], namespace_location)
     columns = ",\n  ".join(f"{quote_name(name)} {sql_type.upper()}" for name, sql_type, _ in TRIPS_TABLE_COLUMNS)
     layout = ""
     if buckets:
