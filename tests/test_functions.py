@@ -163,3 +163,12 @@ def test_shares_and_means_stay_exact_past_double_precision(spark):
     ).first()
     assert row.share == 42.86
     assert row.mean == 30_000_000_000_000.0
+
+
+def test_conform_rejects_amounts_too_large_unless_lenient(spark):
+    import pytest
+
+    huge = enrich_trips(clean_trips(raw_frame(spark, [trip(total_amount=123_456_789.0)])))
+    with pytest.raises(Exception, match="(?i)overflow|NUMERIC_VALUE_OUT_OF_RANGE|cannot be represented"):
+        conform_trips(huge).collect()
+    assert conform_trips(huge, lenient=True).first().total_amount is None

@@ -78,3 +78,13 @@ def test_layout_audit_counts_every_row(spark, loaded):
     audit = maintenance.layout_audit(spark, table)
     assert audit.agg(F.sum("total_trips")).first()[0] == spark.table(table).count()
     assert all(r.n_files >= 1 and 0 <= r.min_hour <= r.max_hour <= 23 for r in audit.collect())
+
+
+def test_compact_a_lake_folder(spark, loaded):
+    work, table = loaded
+    lake = f"{work}/lake"
+    dest = f"{work}/{unique_name('compact_lake')}"
+    out = maintenance.compact_trips(spark, lake, dest, 2, source_is_table=False)
+    assert out.count() == spark.read.parquet(lake).count()
+    with pytest.raises(ValueError):
+        maintenance.compact_trips(spark, lake, f"{lake}/pickup_year=2025", 2, source_is_table=False)
