@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.functions import columns as C
@@ -59,7 +59,9 @@ def rides_per_hour_stream(
     counts = rides_per_hour(reader.parquet(landing))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(_snapshot(output, batch_id))
+        # A shuffle to one task, not a coalesce: the stateful stage stays parallel,
+        # and only the small table of counts moves.
+        batch.repartition(1).write.mode("overwrite").parquet(_snapshot(output, batch_id))
 
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
