@@ -112,7 +112,7 @@ def register_lake_table(spark: SparkSession, path: str, table: str) -> DataFrame
         if kind != "EXTERNAL":
             raise ValueError(f"{table} exists as a {kind} table; refusing to replace it")
         spark.sql(f"DROP TABLE {quote_name(table)}")
-    if read_lake(spark, path).inputFiles():
+    if not read_lake(spark, path).isEmpty():
         spark.catalog.createTable(table, path=path, source="parquet")
     else:
         # No file to infer from: declare the lake's own layout instead.
