@@ -18,6 +18,7 @@ PURE = [
 WRITING = [
     "taxi_etl_run", "lake_partition_counts", "daily_revenue_for_date", "register_lake_table", "cluster_trips",
     "compact_trips", "taxi_etl_replace_month", "schema_audit", "publish_report_views", "publish_ride_panels",
+    "quarantine_invalid_trips",
 ]
 ORDERED = {
     "daily_revenue", "peak_hour_analysis", "payment_distribution", "top_routes", "trip_duration_analysis",

@@ -331,7 +331,34 @@ parts AS (
 SELECT source_table, reason, CAST(SUM(records) AS BIGINT) AS records FROM parts
 GROUP BY 1, 2 HAVING SUM(records) > 0 ORDER BY source_table, {_REJECTION_ORDER}"""
 
+QUARANTINE_INVALID_TRIPS_SQL = f"""WITH raw_src AS (
+    SELECT 'taxi_trips' AS source_table, {_RAW_COLUMNS} FROM taxi_trips
+    UNION ALL
+    SELECT 'taxi_trips_next' AS source_table, {_NEXT_COLUMNS} FROM taxi_trips_next
+),
+tagged AS (
+    SELECT *, CASE WHEN tpep_pickup_datetime IS NULL THEN 'missing_pickup'
+                   WHEN tpep_dropoff_datetime IS NULL THEN 'missing_dropoff'
+                   WHEN trip_distance IS NULL OR trip_distance <= 0 THEN 'bad_distance'
+                   WHEN fare_amount IS NULL OR fare_amount <= 0 THEN 'bad_fare'
+                   WHEN passenger_count IS NULL OR passenger_count <= 0 OR passenger_count > 6 THEN 'bad_passengers'
+              END AS rule
+    FROM raw_src
+),
+per AS (SELECT {_RAW_COLUMNS}, source_table, COUNT(*) AS n FROM tagged WHERE rule IS NULL GROUP BY ALL),
+ranked AS (
+    SELECT *, {_DURATION} AS m,
+        source_table = MIN(source_table) OVER (PARTITION BY {_RAW_COLUMNS}) AS keeper
+    FROM per
+)
+SELECT {_RAW_COLUMNS}, source_table, rule AS reason FROM tagged WHERE rule IS NOT NULL
+UNION ALL
+SELECT {_RAW_COLUMNS}, source_table, 'duplicate' FROM ranked, range(n - CAST(keeper AS BIGINT)) AS copies(i)
+UNION ALL
+SELECT {_RAW_COLUMNS}, source_table, 'bad_duration' FROM ranked WHERE keeper AND NOT (m > 0 AND m < 300)"""
+
 ORACLE_SQL = {
+    "quarantine_invalid_trips": QUARANTINE_INVALID_TRIPS_SQL,
     "rejections_by_drop": REJECTIONS_BY_DROP_SQL,
     "zone_demand": ZONE_DEMAND_SQL,
     "rides_by_platform": RIDES_BY_PLATFORM_SQL,
