@@ -109,14 +109,14 @@ def plain(rng, words=60):
 
 def test_toxicity_tolerates_inserted_characters(spark):
     rng = random.Random(2)
-    # "blockhead" and "dimwit" stand for insults in these made-up texts.
-    rows = [(i, plain(rng) + (rng.choice([" blockhead ", " dimwit "]) if i % 3 == 0 else " ") + plain(rng), "en", "s", None) for i in range(600)]
+    # "numpty" and "dimwit" stand for insults in these made-up texts.
+    rows = [(i, plain(rng) + (rng.choice([" numpty ", " dimwit "]) if i % 3 == 0 else " ") + plain(rng), "en", "s", None) for i in range(600)]
     docs = frame(spark, rows)
     labels = docs.select("doc_id", (F.col("doc_id") % 3 == 0).cast("int").alias("toxic"))
     model = toxicity.train_on_labels(docs, labels.where("doc_id < 450"))
     held = docs.where("doc_id >= 450").select("doc_id", model.score(F.col("text")).alias("p")).collect()
     assert sum((r.p >= 0.5) == (r.doc_id % 3 == 0) for r in held) >= 0.97 * len(held)
-    odd = [plain(rng) + " b-l-o-c-k-h-e-a-d " + plain(rng), plain(rng) + " dim*wit " + plain(rng), "", None, plain(rng, 9000)]
+    odd = [plain(rng) + " d-i-m-w-i-t " + plain(rng), plain(rng) + " num*pty " + plain(rng), "", None, plain(rng, 9000)]
     scores = [r.p for r in frame(spark, [(i, t, None, None, None) for i, t in enumerate(odd)]).select(model.score(F.col("text")).alias("p")).collect()]
     assert min(scores[:2]) > max(scores[2:]) and max(scores[2:]) < 0.5
     empty = toxicity.train_on_labels(docs, labels.limit(0))

@@ -248,7 +248,9 @@ def train(
         misleading = order[(rank < TOP) & (~toxic & fit)[owner[order]]]
         negative = np.concatenate([negative, windows(where[misleading])])
     check = ~fit if (toxic & ~fit).any() and (~toxic & ~fit).any() else fit
-    curve = _logistic(model.evidence(padded, best)[check], toxic[check].astype(float))
+    blank = np.zeros((2 + check.sum() // 50, 3))  # texts without a letter are clean
+    evidence = np.concatenate([model.evidence(padded, best)[check], blank])
+    curve = _logistic(evidence, np.concatenate([toxic[check], np.zeros(len(blank))]))
     return ToxicityModel(model.weights, curve, decay)
 
 
