@@ -7,9 +7,9 @@ page then joins the original of its digest, and Spark splits a digest that many
 share.
 
 Spark's text writer makes the archives. A WARC record ends with two line breaks, which
-is the writer's record separator, so its files are plain WARC files. Pages are spread by
-size before writing, which bounds the size of a file. Reading follows each record's
-Content-Length, so payloads may hold anything.
+is the writer's record separator, so its files are gzipped WARC files. A task writes one
+file, and Spark sizes the tasks. Reading follows each record's Content-Length, so
+payloads may hold anything, and unpacks one record at a time.
 
 Defined cases: a null page is an empty payload; a null url is written as ``urn:unknown``
 and line breaks in urls are escaped; payloads under ``min_bytes`` are always responses;
@@ -19,7 +19,9 @@ keeps a payload that another page has; an empty table gives an empty archive.
 
 from __future__ import annotations
 
+import gzip
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -84,26 +86,20 @@ def _record(date: str) -> Column:
 
 
 def write_archives(resolved: DataFrame, path: str, date: str) -> None:
-    """Write the resolved pages as WARC files into a new folder; ``date`` is the capture time in ISO 8601."""
-    records = resolved.select(_record(date).alias("value")).hint("rebalance")
-    records.write.mode("errorifexists").option("lineSep", RECORD_END).text(path)
-
-
-def parse_records(content: bytes | memoryview) -> Iterator[tuple[dict[str, str], memoryview]]:
-    """Headers and block of every record in an uncompressed WARC file."""
-    whole, at = memoryview(content), 0
-    while at < len(whole):
-        head, size = b"", 1024
-        while b"\r\n\r\n" not in head:
-            if at + len(head) >= len(whole):
-                raise ValueError(f"WARC record at byte {at} has no end of headers")
-            head, size = bytes(whole[at : at + size]), 2 * size
-        lines = head[: head.index(b"\r\n\r\n")].decode().split("\r\n")
-        headers = dict(line.split(": ", 1) for line in lines[1:])
-        begin = at + head.index(b"\r\n\r\n") + 4
-        end = begin + int(headers["Content-Length"])
-        yield headers, whole[begin:end]
-        at = end + len(RECORD_END)
+    """Write the resolved pages as gzipped WARC files into a new folder; ``date`` is the capture time in ISO 8601."""
+    writer = resolved.select(_record(date).alias("value")).write.mode("errorifexists")
+    writer.option("lineSep", RECORD_END).option("compression", "gzip").text(path)
+
+
+def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Headers and block of every record of an uncompressed WARC stream, one at a time."""
+    while version := stream.readline():
+        if not version.startswith(b"WARC/"):
+            raise ValueError(f"expected a WARC record, found {version[:80]!r}")
+        headers = dict(line.decode().rstrip("\r\n").split(": ", 1) for line in iter(stream.readline, b"\r\n"))
+        block = stream.read(int(headers["Content-Length"]))
+        stream.read(len(RECORD_END))
+        yield headers, block
 
 
 def _page_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,11 +107,11 @@ def _page_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for file in batch.column(0):
             rows = []
-            for headers, block in parse_records(file.as_buffer()):
-                http = bytes(block[: 1 << 12]).split(b"\r\n\r\n", 1)[0]
+            for headers, block in parse_records(gzip.open(pa.BufferReader(file.as_buffer()))):
+                http, body = block.split(b"\r\n\r\n", 1)
                 length = int(http.rsplit(b"Content-Length: ", 1)[1])
                 kind = headers["WARC-Type"]
-                payload = str(block[len(http) + 4 :], "utf-8") if kind == "response" else None
+                payload = body.decode() if kind == "response" else None
                 rows.append(
                     (number(headers["WARC-Record-ID"]), headers["WARC-Target-URI"], length,
                      headers["WARC-Payload-Digest"].removeprefix("sha1:"), kind, number(headers.get("WARC-Refers-To")), payload)
