@@ -41,7 +41,7 @@ REACH = WINDOW + SPAN
 PIECE = 64  # bytes that give one window, their highest
 BLOCK = 1 << 15
 TOP = 3
-MOST_PLACES = 6000  # training windows taken from toxic texts
+MOST_PLACES = 4000  # training windows taken from toxic texts
 
 
 def _symbols() -> np.ndarray:
@@ -189,15 +189,15 @@ def _telling_places(
     ``least`` is the excess over the expected number of texts, in standard deviations.
     A piece gives its best place; if no run stands out, each toxic piece gives one.
     """
-    wide = np.append(symbols[: len(texts.data)], [0, 0, 0]).astype(np.int64)
+    wide = np.append(symbols[: len(texts.data)], [0, 0, 0]).astype(np.int32)
     runs = wide[:-3] << 18 | wide[1:-2] << 12 | wide[2:-1] << 6 | wide[3:]
-    whole = (wide[:-3] > 0) & (wide[1:-2] > 0) & (wide[2:-1] > 0) & (wide[3:] > 0)
-    pairs = np.unique(np.repeat(owner, PIECE)[whole] << 24 | runs[whole])
-    texts_with = np.bincount(pairs & 0xFFFFFF, minlength=1 << 24)
-    toxic_with = np.bincount((pairs & 0xFFFFFF)[toxic[pairs >> 24]], minlength=1 << 24)
-    expected = texts_with * toxic.mean()
-    excess = (toxic_with - expected) / np.sqrt(expected + 1e-9)
-    value = np.where(whole, excess[runs], -1.0).reshape(-1, PIECE)
+    runs[(wide[:-3] == 0) | (wide[1:-2] == 0) | (wide[2:-1] == 0) | (wide[3:] == 0)] = 0
+    pairs = np.unique(np.repeat(owner << 24, PIECE) | runs)  # each run once per text
+    known, number = np.unique(pairs & 0xFFFFFF, return_inverse=True)
+    expected = np.bincount(number) * toxic.mean()
+    excess = (np.bincount(number, toxic[pairs >> 24]) - expected) / np.sqrt(expected + 1e-9)
+    excess[known == 0] = -1
+    value = excess[np.searchsorted(known, runs)].astype(np.float32).reshape(-1, PIECE)
     at = value.argmax(axis=1)
     places = np.arange(len(at)) * PIECE + at
     telling = toxic[owner] & (value.max(axis=1) >= least)
@@ -254,7 +254,7 @@ def train(
     return ToxicityModel(model.weights, curve, decay)
 
 
-def train_on_labels(docs: DataFrame, labels: DataFrame, per_label: int = 3000) -> ToxicityModel:
+def train_on_labels(docs: DataFrame, labels: DataFrame, per_label: int = 2500) -> ToxicityModel:
     """Fit on at most ``per_label`` toxic and as many clean texts among the labelled documents."""
     sample = labelled_texts(docs, labels, "toxic", {"text": F.col("text")}, per_label)
     return train(whole_column(sample, "text"), sample["label"].to_numpy())

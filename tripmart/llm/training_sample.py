@@ -15,7 +15,7 @@ def labelled_texts(
     label: str,
     inputs: dict[str, Column],
     per_label: int = 3000,
-    max_bytes: int = 6000,
+    max_bytes: int = 4000,
     seed: int = 5,
 ) -> pa.Table:
     """The ``inputs`` of labelled texts and their 0/1 ``label``: at most ``per_label`` of each label, of at most ``max_bytes`` bytes each.
