@@ -36,16 +36,16 @@ def padded_texts(column: pa.Array, padding: int, align: int = 1, one_byte_letter
     accented Latin letter is one byte and stands next to its neighbours.
     """
     data, offsets = raw_bytes(column)
+    bounds = offsets.tolist()
+    texts = [data[a:b] for a, b in zip(bounds, bounds[1:])]
     if one_byte_letters:
-        data, first = data[offsets[0] : offsets[-1]], offsets[0]
-        kept = data < 0xC0
-        offsets = np.concatenate([[0], np.cumsum(kept)])[offsets - first]
-        data = data[kept]
-    lengths = np.diff(offsets)
+        lengths = np.array([np.count_nonzero(text < 0xC0) for text in texts], np.int64)
+    else:
+        lengths = np.diff(offsets)
     room = -(-(lengths + padding) // align) * align
     ends = np.cumsum(room)
     starts = ends - room
     out = np.zeros(int(ends[-1]) if len(ends) else 0, np.uint8)
-    for start, at, length in zip(starts.tolist(), offsets.tolist(), lengths.tolist()):
-        out[start : start + length] = data[at : at + length]
+    for start, length, text in zip(starts.tolist(), lengths.tolist(), texts):
+        out[start : start + length] = text[text < 0xC0] if one_byte_letters else text
     return PaddedTexts(out, starts, lengths)
