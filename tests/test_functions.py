@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from trips import BASE_PICKUP, raw_frame, trip
@@ -166,9 +167,17 @@ def test_shares_and_means_stay_exact_past_double_precision(spark):
 
 
 def test_conform_rejects_amounts_too_large_unless_lenient(spark):
-    import pytest
-
     huge = enrich_trips(clean_trips(raw_frame(spark, [trip(total_amount=123_456_789.0)])))
     with pytest.raises(Exception, match="(?i)overflow|NUMERIC_VALUE_OUT_OF_RANGE|cannot be represented"):
         conform_trips(huge).collect()
     assert conform_trips(huge, lenient=True).first().total_amount is None
+
+
+def test_conform_rejects_amounts_too_large_without_ansi_mode(spark):
+    frame = enrich_trips(raw_frame(spark, [trip(total_amount=123456789.0)]))
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="cannot be represented"):
+            conform_trips(frame).collect()
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")

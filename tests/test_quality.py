@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -50,3 +51,15 @@ def test_quarantine_job_writes_a_folder(spark, data_dir):
     assert files and all("/quarantine/reason=" in f for f in files)
     reasons = {r.reason: r.records for r in jobs.cleaning_rejections(spark, zone).collect()}
     assert out.count() == sum(v for k, v in reasons.items() if k != "kept")
+
+
+def test_late_rows_count_pickups_before_the_drop_month(spark):
+    at = lambda *when: trip(tpep_pickup_datetime=when and dt.datetime(*when) or None)
+    july = [at(2025, 7, 1), at(2025, 6, 30, 23, 59, 59), at(2009, 1, 1), at(2009, 1, 1), at(2025, 8, 2), at()]
+    august = [at(2025, 7, 31, 23, 59, 59), at(2025, 8, 1), at(2026, 3, 1)]
+    raw = raw_frame(spark, july).withColumn("source_table", F.lit("a")).unionByName(
+        raw_frame(spark, august).withColumn("source_table", F.lit("b"))
+    )
+    got = quality.late_rows_by_drop(raw, {"a": dt.date(2025, 7, 1), "b": dt.date(2025, 8, 1)})
+    assert [tuple(r) for r in got.collect()] == [("a", 2009, 1, 2), ("a", 2025, 6, 1), ("b", 2025, 7, 1)]
+    assert got.dtypes == [("source_table", "string"), ("pickup_year", "int"), ("pickup_month", "int"), ("late_rows", "bigint")]

@@ -6,8 +6,10 @@ import datetime as dt
 import os
 
 from trips import raw_frame, trip
-from tripmart.plans.workspace import new_work_folder
-from tripmart.sources.lake import read_lake
+from tripmart.operators.cleaning import clean_trips
+from tripmart.operators.enrichment import enrich_trips
+from tripmart.plans.workspace import new_work_folder, unique_name
+from tripmart.sources.lake import read_lake, register_lake_table, write_partitioned
 from tripmart.sources.schemas import RIDE_SCHEMA
 from tripmart.streaming.ingest import ingest_trip_stream
 from tripmart.streaming.rides import latest_counts, rides_per_hour_stream
@@ -35,6 +37,19 @@ def test_ingest_removes_repeats_across_files_and_restarts(spark):
     assert got == list(range(8))
 
 
+def test_ingest_adds_to_a_batch_loaded_lake(spark):
+    work = new_work_folder(spark, "test-stream-after-batch")
+    landing, lake = {"feed": f"{work}/landing"}, f"{work}/lake"
+    os.makedirs(_local(landing["feed"]))
+    write_partitioned(enrich_trips(clean_trips(raw_frame(spark, [trip(PULocationID=i) for i in range(5)]))), lake)
+    raw_frame(spark, [trip(PULocationID=i) for i in range(3, 8)]).coalesce(1).write.mode("append").parquet(landing["feed"])
+    for checkpoint in ("first", "replayed"):  # a new checkpoint reads the same files again
+        ingest_trip_stream(spark, landing, lake, f"{work}/{checkpoint}").awaitTermination()
+        assert sorted(r.PULocationID for r in read_lake(spark, lake).collect()) == list(range(8))
+    table = unique_name("streamed_lake")
+    assert register_lake_table(spark, lake, table).count() == 8
+
+
 def test_ride_counts_keep_late_records(spark):
     work = new_work_folder(spark, "test-rides")
     landing, output, checkpoint = f"{work}/landing", f"{work}/out", f"{work}/checkpoint"

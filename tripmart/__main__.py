@@ -40,7 +40,7 @@ def _emit(df: DataFrame, output: str | None) -> None:
     if output:
         df.write.mode("errorifexists").parquet(output)
     else:
-        df.show(1000, truncate=False)
+        df.show(df.count(), truncate=False)
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -41,7 +41,10 @@ def conform_trips(enriched: DataFrame, *, lenient: bool = False) -> DataFrame:
     for name, sql_type, source in TRIPS_TABLE_COLUMNS:
         col = F.col(source)
         if sql_type.startswith("decimal"):
-            col = col.try_cast(sql_type) if lenient else col.cast(sql_type)
+            amount = col.try_cast(sql_type)
+            too_large = F.raise_error(F.concat(F.lit(f"{name} cannot be represented as {sql_type}: "), col.cast("string")))
+            # Raised here, because a plain cast gives NULL where the session has ANSI mode off.
+            col = amount if lenient else F.when(amount.isNull() & col.isNotNull(), too_large).otherwise(amount)
         elif sql_type == "int":
             col = col.cast("int")
         out.append(col.alias(name))

@@ -7,6 +7,9 @@ network as one row per input partition, never as one huge group.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -142,3 +145,18 @@ def rejections_by_source(raw: DataFrame, source_column: str = "source_table") ->
         source_column,
         C.bucket_order("reason", REJECTION_REASONS),
     )
+
+
+def late_rows_by_drop(raw: DataFrame, drop_months: Mapping[str, dt.date], source_column: str = "source_table") -> DataFrame:
+    """Per drop and pickup month, raw rows picked up before the drop's own month.
+
+    ``drop_months`` gives the first day of each drop's month. Rows count as
+    delivered, repeats and invalid rows included; a missing pickup time is never
+    late. Months without late rows give no row.
+    """
+    first_day = F.lit(None).cast("date")
+    for name, month in drop_months.items():
+        first_day = F.when(F.col(source_column) == name, F.lit(month)).otherwise(first_day)
+    late = raw.filter(F.to_date(PICKUP) < first_day)
+    grouped = late.groupBy(source_column, F.year(PICKUP).alias("pickup_year"), F.month(PICKUP).alias("pickup_month"))
+    return in_order(grouped.agg(F.count(F.lit(1)).alias("late_rows")), source_column, "pickup_year", "pickup_month")

@@ -29,6 +29,8 @@ from tripmart.sources.tables import create_trips_table
 
 # Monthly metered-taxi drops in the raw zone, in arrival order (July, then August 2025).
 TAXI_DROPS = ("taxi_trips", "taxi_trips_next")
+# The month each drop reports on.
+DROP_MONTHS = {"taxi_trips": dt.date(2025, 7, 1), "taxi_trips_next": dt.date(2025, 8, 1)}
 # The ride-hail feed in the raw zone.
 RIDE_FEED = "hail_rides"
 # Buckets of the typed table; a month has at most 31 pickup dates.
@@ -107,6 +109,12 @@ def rejections_by_drop(spark: SparkSession, zone: str) -> DataFrame:
     return quality.rejections_by_source(raw)
 
 
+def late_rows_by_drop(spark: SparkSession, zone: str) -> DataFrame:
+    """Rows of each monthly drop picked up in an earlier month, per pickup month."""
+    raw = raw_io.read_raw_zone(spark, taxi_sources(zone), source_column="source_table")
+    return quality.late_rows_by_drop(raw, DROP_MONTHS)
+
+
 def duplicate_trip_groups(spark: SparkSession, zone: str) -> DataFrame:
     """Raw rows arriving more than once, with their number of copies."""
     return quality.duplicate_trip_groups(_raw(spark, zone))

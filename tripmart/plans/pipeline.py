@@ -42,6 +42,8 @@ def run_pipeline(spark: SparkSession, sources: Sources, lake: str, table: str) -
     """
     named = source_map(sources)
     refuse_overlap(lake, named.values())
+    if not spark.catalog.tableExists(table):
+        raise ValueError(f"table {table!r} does not exist; create it before the load")
     raw = read_raw_zone(spark, named)
     raw_records = raw.count()
     write_partitioned(enrich_trips(clean_trips(raw)), lake)

@@ -60,14 +60,15 @@ def write_partitioned(
     a reader that needs dates together (the bucketed table load) needs no
     shuffle. Adaptive execution splits a date too large for one task.
     """
-    (
-        df.hint("rebalance", *by, *cluster)
-        .sortWithinPartitions(*by, *order)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(*by)
-        .parquet(path)
-    )
+    rows = df.hint("rebalance", *by, *cluster).sortWithinPartitions(*by, *order)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by).parquet(path)
+
+
+def append_partitioned(df: DataFrame, path: str) -> None:
+    """Add ``df`` to the lake in files laid out like those of ``write_partitioned``."""
+    rows = df.hint("rebalance", *LAKE_PARTITION_COLUMNS, "pickup_date")
+    rows = rows.sortWithinPartitions(*LAKE_PARTITION_COLUMNS, "pickup_date", "pickup_hour")
+    rows.write.mode("append").partitionBy(*LAKE_PARTITION_COLUMNS).parquet(path)
 
 
 def read_lake(spark: SparkSession, path: str) -> DataFrame:

@@ -5,13 +5,14 @@ from __future__ import annotations
 import functools
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.operators.cleaning import clean_trips
 from tripmart.operators.enrichment import enrich_trips
-from tripmart.sources.lake import refuse_overlap
+from tripmart.sources.lake import LAKE_SCHEMA, append_partitioned, read_lake, refuse_overlap
 from tripmart.sources.raw import conform_to_schema
 from tripmart.sources.schemas import LAKE_PARTITION_COLUMNS, RAW_TRIP_SCHEMA
 
@@ -52,22 +53,34 @@ def ingest_trip_stream(
 ) -> StreamingQuery:
     """Start the stream: clean, enrich and append arriving trips to the lake.
 
-    Repeats are removed across every file seen so far: the de-duplication keeps
-    the distinct valid rows in the checkpointed state store, partitioned across
-    the cluster by the rows' hash. The lake is written by the file sink, whose
-    commit log in the lake folder makes each micro-batch visible exactly once, and
-    the checkpoint records which files were read, so a restart neither skips nor
-    repeats a file. ``available_now`` processes what has landed and stops;
-    otherwise the stream runs on ``processing_time``. ``max_files_per_trigger``
-    bounds the files, and so the rows, of one micro-batch.
+    The lake may already hold trips of a batch load; those stay as they are. Each
+    micro-batch drops its own repeats and every trip the lake already holds, and
+    appends the rest as ordinary lake files. A micro-batch that is replayed after a
+    stop finds its trips in the lake and adds nothing, so each trip is kept once
+    without any state beyond the list of files read. Only the year-month partitions
+    a micro-batch touches are compared. ``available_now`` processes what has landed
+    and stops; otherwise the stream runs on ``processing_time``.
+    ``max_files_per_trigger`` bounds the files, and so the rows, of one micro-batch.
     """
     refuse_overlap(lake, landing.values())
-    trips = enrich_trips(clean_trips(raw_trip_stream(spark, landing, file_schemas, max_files_per_trigger)))
+    spark.createDataFrame([], LAKE_SCHEMA).write.mode("append").partitionBy(*LAKE_PARTITION_COLUMNS).parquet(lake)
+
+    def append_new_trips(batch: DataFrame, _: int) -> None:
+        trips = enrich_trips(clean_trips(batch)).persist()
+        months = [tuple(row) for row in trips.select(*LAKE_PARTITION_COLUMNS).distinct().collect()]
+        if months:
+            touched = functools.reduce(
+                Column.__or__, [(F.col("pickup_year") == year) & (F.col("pickup_month") == month) for year, month in months]
+            )
+            stored = read_lake(batch.sparkSession, lake).filter(touched)
+            same = functools.reduce(Column.__and__, [trips[c].eqNullSafe(stored[c]) for c in trips.columns])
+            append_partitioned(trips.join(stored, same, "left_anti"), lake)
+        trips.unpersist()
+
     writer = (
-        trips.writeStream.format("parquet")
-        .outputMode("append")
+        raw_trip_stream(spark, landing, file_schemas, max_files_per_trigger)
+        .writeStream.foreachBatch(append_new_trips)
         .option("checkpointLocation", checkpoint)
-        .partitionBy(*LAKE_PARTITION_COLUMNS)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
-    return writer.start(lake)
+    return writer.start()
