@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.text_buffers import padded_texts
-from tripmart.llm.training_sample import whole_column
+from tripmart.llm.training_sample import below_hash, whole_column
 
 UNDETERMINED = "und"
 WINDOW = 96
@@ -164,7 +164,8 @@ def train_on_labels(docs: DataFrame, rows: int = 4000, windows: int = 3, seed: i
         F.sequence(F.lit(1), F.lit(windows)), lambda i: F.substring(F.col("text"), start(i).cast("int"), F.lit(WINDOW))
     )
     sample = (
-        docs.where(F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull())
+        docs.where(below_hash(key, rows, docs.count()))
+        .where(F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull())
         .select("lang", passages.alias("passages"), key.alias("order"))
         .orderBy("order", "lang", "passages")
         .limit(rows)

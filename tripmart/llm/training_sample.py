@@ -9,6 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def below_hash(order: Column, wanted: int, total: int) -> Column:
+    """Whether a row's hash is among about the lowest ``8 * wanted`` of ``total`` rows.
+
+    A top-k by hash then takes few rows from each task, however many tasks there are.
+    """
+    return order < int(min(1.0, 8 * wanted / max(total, 1)) * ((1 << 64) - 2048)) - (1 << 63)
+
+
 def labelled_texts(
     docs: DataFrame,
     labels: DataFrame,
@@ -23,8 +31,9 @@ def labelled_texts(
     The sample is the rows whose id hashes lowest, so it is the same on every run.
     Labels other than 0 and 1, and null texts, are not sampled.
     """
+    order, total = F.xxhash64("doc_id", F.lit(seed)), dict(map(tuple, labels.where(F.col(label).isin(0, 1)).groupBy(label).count().collect()))
     chosen = [
-        labels.where(F.col(label) == value)
+        labels.where((F.col(label) == value) & below_hash(order, per_label, total.get(value, 0)))
         .select(F.col("doc_id").alias("sampled_id"), F.lit(value).alias("label"))
         .orderBy(F.xxhash64("sampled_id", F.lit(seed)), "sampled_id")
         .limit(per_label)
