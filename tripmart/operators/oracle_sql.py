@@ -357,6 +357,59 @@ SELECT {_RAW_COLUMNS}, source_table, 'duplicate' FROM ranked, range(n - CAST(kee
 UNION ALL
 SELECT {_RAW_COLUMNS}, source_table, 'bad_duration' FROM ranked WHERE keeper AND NOT (m > 0 AND m < 300)"""
 
+_RIDE_SECONDS = "(epoch(date_trunc('second', dropoff_datetime)) - epoch(date_trunc('second', pickup_datetime)))"
+
+RIDES_CTE = f"""rides AS (
+    SELECT DISTINCT *, {_RIDE_SECONDS} / 60.0 AS trip_duration_minutes, CAST(hour(pickup_datetime) AS INT) AS pickup_hour,
+        CAST(dayofweek(pickup_datetime) + 1 AS INT) AS pickup_day, CAST(pickup_datetime AS DATE) AS pickup_date,
+        CAST(month(pickup_datetime) AS INT) AS pickup_month, CAST(year(pickup_datetime) AS INT) AS pickup_year
+    FROM hail_rides
+    WHERE trip_miles > 0 AND base_passenger_fare > 0 AND {_RIDE_SECONDS} > 0 AND {_RIDE_SECONDS} < 18000
+)"""
+
+RIDE_LAKE_SQL = f"WITH {RIDES_CTE}\nSELECT * FROM rides"
+
+TAXI_RIDE_HAIL_SHARE_SQL = f"""WITH {TRIPS_CTE},
+{RIDES_CTE},
+taxi AS (SELECT pickup_date, pu_location_id AS pickup_zone, COUNT(*) AS n FROM trips GROUP BY ALL),
+hail AS (SELECT pickup_date, PULocationID AS pickup_zone, COUNT(*) AS n FROM rides GROUP BY ALL)
+SELECT pickup_date, pickup_zone, coalesce(taxi.n, 0) AS taxi_trips, coalesce(hail.n, 0) AS hail_trips,
+    {_share('coalesce(hail.n, 0)', '(coalesce(taxi.n, 0) + coalesce(hail.n, 0))')} AS hail_share
+FROM taxi FULL JOIN hail USING (pickup_date, pickup_zone) WHERE pickup_zone IS NOT NULL"""
+
+ZONE_TRAVEL_TIMES_SQL = f"""WITH {ENRICHED_CTE},
+{RIDES_CTE},
+pooled AS (
+    SELECT PULocationID AS pickup_zone, DOLocationID AS dropoff_zone, pickup_hour,
+        CAST(round(trip_duration_minutes * 60) AS BIGINT) AS seconds FROM enriched
+    UNION ALL
+    SELECT PULocationID, DOLocationID, pickup_hour, CAST(round(trip_duration_minutes * 60) AS BIGINT) FROM rides
+)
+SELECT pickup_zone, dropoff_zone, pickup_hour, COUNT(*) AS trips,
+    list_sort(list(seconds))[(COUNT(*) + 1) // 2] AS median_seconds,
+    list_sort(list(seconds))[(COUNT(*) * 9 + 9) // 10] AS slow_seconds
+FROM pooled WHERE pickup_zone IS NOT NULL AND dropoff_zone IS NOT NULL GROUP BY ALL"""
+
+_NEXT_TRIPS_CTE = TRIPS_CTE.replace(RAW_ZONE_CTE, f"raw AS (SELECT {_NEXT_COLUMNS} FROM taxi_trips_next)")
+
+REPORT_VIEWS_AFTER_RELOAD_SQL = f"""WITH {_NEXT_TRIPS_CTE},
+routes AS (
+    SELECT COUNT(*) AS n FROM trips WHERE pu_location_id IS NOT NULL AND do_location_id IS NOT NULL
+    GROUP BY pu_location_id, do_location_id HAVING COUNT(*) > 100
+    ORDER BY SUM(total_amount) DESC NULLS LAST, pu_location_id, do_location_id LIMIT 50
+),
+gapped AS (
+    SELECT CASE WHEN trip_duration_minutes BETWEEN 0 AND 5 THEN 1 WHEN trip_duration_minutes BETWEEN 6 AND 15 THEN 2
+                WHEN trip_duration_minutes BETWEEN 16 AND 30 THEN 3 WHEN trip_duration_minutes BETWEEN 31 AND 60 THEN 4
+                ELSE 5 END AS bucket FROM trips
+)
+SELECT 'vw_top_routes' AS view_name, COUNT(*) AS row_count, CAST(coalesce(SUM(n), 0) AS BIGINT) AS total_trips FROM routes
+UNION ALL SELECT 'vw_daily_revenue', COUNT(DISTINCT pickup_date), COUNT(*) FROM trips
+UNION ALL SELECT 'vw_peak_hour_analysis', COUNT(DISTINCT pickup_hour), COUNT(*) FROM trips
+UNION ALL SELECT 'vw_payment_distribution', COUNT(DISTINCT payment_type_desc), COUNT(*) FROM trips
+UNION ALL SELECT 'vw_trip_duration_analysis', COUNT(DISTINCT bucket), COUNT(*) FROM gapped
+UNION ALL SELECT 'vw_weekly_revenue', COUNT(DISTINCT date_trunc('week', pickup_date)), COUNT(*) FROM trips"""
+
 ORACLE_SQL = {
     "quarantine_invalid_trips": QUARANTINE_INVALID_TRIPS_SQL,
     "rejections_by_drop": REJECTIONS_BY_DROP_SQL,
@@ -393,4 +446,8 @@ ORACLE_SQL = {
     "driver_pay_vs_platform_cut": DRIVER_PAY_VS_PLATFORM_CUT_SQL,
     "ride_headlines": RIDE_HEADLINES_SQL,
     "publish_ride_panels": PUBLISH_RIDE_PANELS_SQL,
+    "ride_lake_run": RIDE_LAKE_SQL,
+    "taxi_ride_hail_share": TAXI_RIDE_HAIL_SHARE_SQL,
+    "zone_travel_times": ZONE_TRAVEL_TIMES_SQL,
+    "report_views_after_reload": REPORT_VIEWS_AFTER_RELOAD_SQL,
 }

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tripmart.functions import columns as C
 from tripmart.operators.cleaning import require_zones
 from tripmart.operators.summary import in_order, summarize
+from tripmart.operators.view_sql import REPORT_VIEWS
 from tripmart.sources.tables import publish_views
 
 REPORT_NAMES = (
@@ -172,10 +173,9 @@ def zone_demand(trips: DataFrame) -> DataFrame:
     return in_order(grouped, F.asc_nulls_last("pickup_zone"), F.asc("pickup_hour"))
 
 
-def publish_report_views(spark: SparkSession, table: str, prefix: str = "vw_", scope: str = "session") -> DataFrame:
+def publish_report_views(spark: SparkSession, table: str, prefix: str = "vw_", scope: str = "catalog") -> DataFrame:
     """Create or replace one view per report over the catalog table ``table``.
 
     Returns each view's name and current row count.
     """
-    queries = {name: (lambda df, n=name: report(df, n)) for name in REPORT_NAMES}
-    return publish_views(spark, spark.table(table), queries, prefix, scope)
+    return publish_views(spark, table, REPORT_VIEWS, prefix, scope)

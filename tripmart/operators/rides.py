@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions import columns as C
+from tripmart.operators.cleaning import drop_duplicate_trips, duration_in_range
 from tripmart.operators.reports import share_of_total
 from tripmart.operators.summary import in_order
+from tripmart.operators.view_sql import PANEL_VIEWS
 from tripmart.sources.schemas import RIDE_SCHEMA
 from tripmart.sources.tables import publish_views
 
@@ -178,17 +180,19 @@ def rides_by_base(rides: DataFrame) -> DataFrame:
     return in_order(share_of_total(grouped), F.desc("total_trips"), F.asc("dispatching_base"))
 
 
-def publish_panel_views(spark: SparkSession, table: str, prefix: str = "vw_", scope: str = "session") -> DataFrame:
+def publish_panel_views(spark: SparkSession, table: str, prefix: str = "vw_", scope: str = "catalog") -> DataFrame:
     """Create or replace one view per dashboard panel over the ride table ``table``.
 
     Returns each view's name and current row count.
     """
-    queries = {name: (lambda df, n=name: panel(df, n)) for name in PANEL_NAMES}
-    return publish_views(spark, spark.table(table), queries, prefix, scope)
+    return publish_views(spark, table, PANEL_VIEWS, prefix, scope)
 
 
 def register_ride_files(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Register ride files as an external table with the declared ride schema; files stay in place."""
+    """Register ride files as an external table with the declared ride schema; files stay in place.
+
+    Registering again shows files that came since.
+    """
     if spark.catalog.tableExists(table):
         spark.catalog.refreshTable(table)
     else:
@@ -196,6 +200,31 @@ def register_ride_files(spark: SparkSession, path: str, table: str) -> DataFrame
     return spark.table(table)
 
 
+def lake_rides(rides: DataFrame) -> DataFrame:
+    """The ride lake's content: valid rides, repeats kept once, with duration and calendar columns.
+
+    The trip rules apply to the matching ride columns: both times present, miles and
+    fare above 0, and a duration strictly between 0 and 300 minutes.
+    """
+    pickup, dropoff = "pickup_datetime", "dropoff_datetime"
+    valid = F.col(pickup).isNotNull() & F.col(dropoff).isNotNull()
+    valid &= (F.col("trip_miles") > 0) & (F.col("base_passenger_fare") > 0)
+    return (
+        rides.where(valid & duration_in_range(C.trip_duration(pickup, dropoff)))
+        .transform(drop_duplicate_trips, tuple(RIDE_SCHEMA.names))
+        .withColumns(
+            {
+                "trip_duration_minutes": C.trip_duration(pickup, dropoff),
+                "pickup_hour": C.pickup_hour(pickup),
+                "pickup_day": C.pickup_day(pickup),
+                "pickup_date": C.pickup_date(pickup),
+                "pickup_month": C.pickup_month(pickup),
+                "pickup_year": C.pickup_year(pickup),
+            }
+        )
+    )
+
+
 def ride_wait_times(rides: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per platform licence and pickup hour: rides, and how long riders waited.
 

@@ -10,17 +10,18 @@ tables under new names, so runs never collide.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators import checks, maintenance, quality, reports, rides
+from tripmart.operators import checks, maintenance, market, quality, reports, rides
 from tripmart.operators.cleaning import clean_trips as _clean
 from tripmart.operators.enrichment import conform_trips as _conform
 from tripmart.operators.enrichment import enrich_trips as _enrich
 from tripmart.operators.summary import in_order
-from tripmart.plans.pipeline import build_trips, run_pipeline
+from tripmart.plans.pipeline import build_enriched, build_trips, run_pipeline, run_ride_pipeline
 from tripmart.plans.workspace import materialize, new_work_folder, unique_name
 from tripmart.sources import lake as lake_io
 from tripmart.sources import raw as raw_io
@@ -246,6 +247,28 @@ def publish_ride_panels(spark: SparkSession, zone: str) -> DataFrame:
     return rides.publish_panel_views(spark, table)
 
 
+def ride_lake_run(spark: SparkSession, zone: str) -> DataFrame:
+    """Load the valid rides into a new ride lake; return its rows read back."""
+    lake = f"{new_work_folder(spark, 'rides')}/lake"
+    run_ride_pipeline(spark, ride_files(zone), lake)
+    columns = rides.lake_rides(read_ride_feed(spark, zone)).schema
+    return spark.read.schema(columns).parquet(lake).select(*columns.names)
+
+
+# Taxis and ride-hail together
+
+
+def taxi_ride_hail_share(spark: SparkSession, zone: str) -> DataFrame:
+    """Taxi and ride-hail trips and the ride-hail share per pickup date and zone."""
+    return market.taxi_ride_hail_share(_trips(spark, zone), rides.lake_rides(read_ride_feed(spark, zone)))
+
+
+def zone_travel_times(spark: SparkSession, zone: str) -> DataFrame:
+    """Usual and slow travel time per zone pair and hour of day."""
+    trips = build_enriched(spark, taxi_sources(zone))
+    return market.zone_travel_times(trips, rides.lake_rides(read_ride_feed(spark, zone)))
+
+
 # Batch load, lake and table
 
 
@@ -294,6 +317,27 @@ def publish_report_views(spark: SparkSession, zone: str) -> DataFrame:
     return reports.publish_report_views(spark, table)
 
 
+def report_views_after_reload(spark: SparkSession, zone: str) -> DataFrame:
+    """Publish the report views, reload their table with the next drop, and read them in another session.
+
+    Returns the rows of each view and the trips they count.
+    """
+    first = load_zone(spark, zone, TAXI_DROPS[:1])
+    reports.publish_report_views(spark, first.table)
+    maintenance.analyze_trips(spark, first.table)
+    run_pipeline(spark, taxi_sources(zone, TAXI_DROPS[1:2]), first.lake, first.table)
+    client = spark.newSession()
+    read = [
+        client.table(f"vw_{name}").agg(
+            F.lit(f"vw_{name}").alias("view_name"),
+            F.count(F.lit(1)).alias("row_count"),
+            F.coalesce(F.sum("total_trips"), F.lit(0)).alias("total_trips"),
+        )
+        for name in reports.REPORT_NAMES
+    ]
+    return functools.reduce(DataFrame.unionByName, read)
+
+
 # Maintenance
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators.cleaning import clean_trips
 from tripmart.operators.enrichment import conform_trips, enrich_trips
+from tripmart.operators.rides import lake_rides
 from tripmart.sources.lake import read_lake, refuse_overlap, write_partitioned
-from tripmart.sources.raw import Sources, read_raw_zone, source_map
+from tripmart.sources.raw import Sources, read_raw_zone, read_rides, source_map
 from tripmart.sources.tables import reload_table
 
 STAGE_COUNTS_SCHEMA = "raw_records bigint, enriched_records bigint"
@@ -50,3 +51,17 @@ def run_pipeline(spark: SparkSession, sources: Sources, lake: str, table: str) -
     enriched_records = read_lake(spark, lake).count()
     reload_table(conform_trips(read_lake(spark, lake)), table, dates_together=True)
     return spark.createDataFrame([(raw_records, enriched_records)], STAGE_COUNTS_SCHEMA)
+
+
+def run_ride_pipeline(spark: SparkSession, source: str, lake: str) -> DataFrame:
+    """Replace the ride lake with the valid rides of ``source``; return raw and kept ride counts.
+
+    The lake is partitioned by pickup year and month. Running again, also after a stop
+    part-way, leaves the same lake.
+    """
+    refuse_overlap(lake, [source])
+    raw = read_rides(spark, source)
+    kept = lake_rides(raw)
+    write_partitioned(kept, lake)
+    stored = spark.read.schema(kept.schema).parquet(lake)
+    return spark.createDataFrame([(raw.count(), stored.count())], "raw_rides bigint, kept_rides bigint")

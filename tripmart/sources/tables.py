@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,34 +91,28 @@ def reload_table(trips: DataFrame, table: str, *, dates_together: bool = False)
     rows.write.insertInto(table, overwrite=True)
 
 
+VIEW_KINDS = {"catalog": "VIEW", "session": "TEMPORARY VIEW", "global": "GLOBAL TEMPORARY VIEW"}
+
+
 def publish_views(
-    spark: SparkSession,
-    source: DataFrame,
-    queries: Mapping[str, Callable[[DataFrame], DataFrame]],
-    prefix: str = "vw_",
-    scope: str = "session",
+    spark: SparkSession, table: str, queries: Mapping[str, str], prefix: str = "vw_", scope: str = "catalog"
 ) -> DataFrame:
-    """Create or replace one view per query over ``source``.
+    """Create or replace one view per SQL text in ``queries``; ``{table}`` in a text becomes ``table``.
 
-    The views keep the query plan, not its result, so they compute when read and
-    show later reloads of the underlying table. ``scope="session"`` makes session
-    views; ``scope="global"`` publishes them in the ``global_temp`` database, seen
-    by every session of the application (for example SQL clients served by it).
+    A view looks the table up by name whenever it is read, so it shows later reloads.
+    By default views are stored in the catalog, where every session and SQL client finds
+    them after this one has ended. ``scope="session"`` and ``scope="global"`` make
+    temporary views, the latter in the ``global_temp`` database.
     Returns each view's name and current row count, counted in one job.
     """
-    if scope not in ("session", "global"):
-        raise ValueError("scope must be 'session' or 'global'")
+    if scope not in VIEW_KINDS:
+        raise ValueError(f"scope must be one of {', '.join(VIEW_KINDS)}")
     counts = []
-    for name, query in queries.items():
+    for name, text in queries.items():
         view = f"{prefix}{name}"
-        if scope == "global":
-            query(source).createOrReplaceGlobalTempView(view)
-            qualified = f"global_temp.{view}"
-        else:
-            query(source).createOrReplaceTempView(view)
-            qualified = view
+        spark.sql(f"CREATE OR REPLACE {VIEW_KINDS[scope]} {quote_name(view)} AS {text.format(table=quote_name(table))}")
         counts.append(
-            spark.table(qualified)
+            spark.table(quote_name(f"global_temp.{view}" if scope == "global" else view))
             .agg(F.count(F.lit(1)).alias("row_count"))
             .select(F.lit(view).alias("view_name"), "row_count")
         )
