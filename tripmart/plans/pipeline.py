@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators.cleaning import clean_trips
 from tripmart.operators.enrichment import conform_trips, enrich_trips
 from tripmart.operators.rides import lake_rides
+from tripmart.sources.jdbc import read_jdbc, reload_jdbc
 from tripmart.sources.lake import read_lake, refuse_overlap, write_partitioned
-from tripmart.sources.raw import Sources, read_raw_zone, read_rides, source_map
+from tripmart.sources.raw import Sources, read_raw_folder, read_raw_zone, read_rides, source_map
 from tripmart.sources.tables import reload_table
 
 STAGE_COUNTS_SCHEMA = "raw_records bigint, enriched_records bigint"
@@ -53,6 +56,24 @@ def run_pipeline(spark: SparkSession, sources: Sources, lake: str, table: str) -
     return spark.createDataFrame([(raw_records, enriched_records)], STAGE_COUNTS_SCHEMA)
 
 
+def run_warehouse_pipeline(
+    spark: SparkSession, raw_folder: str, lake: str, url: str, table: str, properties: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Load a folder of monthly drops into the lake and an existing database table; return stage counts.
+
+    The table is looked up before anything is written, and is loaded from the written
+    lake. Running again, also after a stop part-way, replaces both in full.
+    """
+    refuse_overlap(lake, [raw_folder])
+    read_jdbc(spark, url, table, properties)  # fails if the table does not exist
+    raw = read_raw_folder(spark, raw_folder)
+    raw_records = raw.count()
+    write_partitioned(enrich_trips(clean_trips(raw)), lake)
+    enriched = read_lake(spark, lake)
+    reload_jdbc(conform_trips(enriched), url, table, properties)
+    return spark.createDataFrame([(raw_records, enriched.count())], STAGE_COUNTS_SCHEMA)
+
+
 def run_ride_pipeline(spark: SparkSession, source: str, lake: str) -> DataFrame:
     """Replace the ride lake with the valid rides of ``source``; return raw and kept ride counts.
 

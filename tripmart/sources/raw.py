@@ -33,6 +33,29 @@ def scan_raw_trips(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_raw_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """All drops under one folder as one frame with the declared trip schema.
+
+    Files are grouped by the schema stored in them, since months differ in column types.
+    Only file names and schemas reach the driver.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.parquet")
+        .load(folder)
+        .select("path")
+    )
+    groups: dict[str, list[str]] = {}
+    for (path,) in sorted(files.collect()):
+        groups.setdefault(spark.read.parquet(path).schema.json(), []).append(path)
+    if not groups:
+        raise ValueError(f"no Parquet files under {folder!r}")
+    return functools.reduce(
+        DataFrame.unionByName, [conform_to_schema(spark.read.parquet(*paths)) for paths in groups.values()]
+    )
+
+
 def _find(schema: T.StructType, name: str) -> T.StructField | None:
     lowered = name.lower()
     return next((f for f in schema.fields if f.name.lower() == lowered), None)
