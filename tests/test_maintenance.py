@@ -88,3 +88,11 @@ def test_compact_a_lake_folder(spark, loaded):
     assert out.count() == spark.read.parquet(lake).count()
     with pytest.raises(ValueError):
         maintenance.compact_trips(spark, lake, f"{lake}/pickup_year=2025", 2, source_is_table=False)
+
+
+def test_parts_grow_with_the_stored_size(spark, tmp_path):
+    for rows in (1_000, 100_000):
+        spark.range(rows).write.parquet(str(tmp_path / str(rows)))
+    few, many = (maintenance.parts_for_size(spark, str(tmp_path / str(n)), part_bytes=20_000) for n in (1_000, 100_000))
+    assert few < many
+    assert maintenance.parts_for_size(spark, str(tmp_path / "100000")) == 1

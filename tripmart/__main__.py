@@ -52,7 +52,7 @@ def main(argv: list[str] | None = None) -> int:
     load.add_argument("--lake", required=True)
     load.add_argument("--table", required=True)
     load.add_argument("--table-location")
-    load.add_argument("--buckets", type=int, default=8)
+    load.add_argument("--buckets", type=int, help="bucket the table by pickup date; not bucketed by default")
 
     rep = sub.add_parser("report", help="one trip report over the typed table")
     rep.add_argument("name", choices=reports.REPORT_NAMES)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,13 @@ from tripmart.sources.lake import refuse_overlap
 from tripmart.sources.tables import DISTRIBUTION_KEY, SORT_KEY, quote_name, table_location
 
 
+def parts_for_size(spark: SparkSession, location: str, part_bytes: int = 256 << 20) -> int:
+    """How many files or buckets of about ``part_bytes`` the files stored at ``location`` would fill."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(location)
+    stored = files.agg(F.sum("length")).first()[0] or 0
+    return max(1, math.ceil(stored / part_bytes))
+
+
 def cluster_trips(trips: DataFrame, table: str, buckets: int, location: str | None = None) -> DataFrame:
     """Rewrite ``trips`` as a new table bucketed by pickup date and sorted by date and hour.
 

@@ -34,8 +34,6 @@ TAXI_DROPS = ("taxi_trips", "taxi_trips_next")
 DROP_MONTHS = {"taxi_trips": dt.date(2025, 7, 1), "taxi_trips_next": dt.date(2025, 8, 1)}
 # The ride-hail feed in the raw zone.
 RIDE_FEED = "hail_rides"
-# Buckets of the typed table; a month has at most 31 pickup dates.
-TABLE_BUCKETS = 8
 # The day daily_revenue_for_date reports on unless told otherwise.
 REPORT_DAY = dt.date(2025, 7, 15)
 
@@ -68,10 +66,10 @@ class Loaded(NamedTuple):
 
 
 def load_zone(spark: SparkSession, zone: str, drops: tuple[str, ...] = TAXI_DROPS) -> Loaded:
-    """Run the batch load into a new lake folder and a new bucketed typed table."""
+    """Run the batch load into a new lake folder and a new typed table."""
     work = new_work_folder(spark, "load")
     table = unique_name("trips")
-    create_trips_table(spark, table, location=f"{work}/table", buckets=TABLE_BUCKETS)
+    create_trips_table(spark, table, location=f"{work}/table")
     counts = run_pipeline(spark, taxi_sources(zone, drops), f"{work}/lake", table)
     return Loaded(work, f"{work}/lake", table, counts)
 
@@ -341,17 +339,19 @@ def report_views_after_reload(spark: SparkSession, zone: str) -> DataFrame:
 # Maintenance
 
 
-def cluster_trips(spark: SparkSession, zone: str, buckets: int = 4) -> DataFrame:
-    """Rewrite a loaded typed table bucketed by pickup date; return the new table's rows."""
+def cluster_trips(spark: SparkSession, zone: str, buckets: int | None = None) -> DataFrame:
+    """Rewrite a loaded typed table bucketed by pickup date, in as many buckets as its size asks for; return its rows."""
     loaded = load_zone(spark, zone)
     work, table = loaded.work, loaded.table
+    buckets = buckets or maintenance.parts_for_size(spark, f"{work}/table")
     return maintenance.cluster_trips(spark.table(table), unique_name("trips_clustered"), buckets, f"{work}/clustered")
 
 
-def compact_trips(spark: SparkSession, zone: str, files: int = 4) -> DataFrame:
+def compact_trips(spark: SparkSession, zone: str, files: int | None = None) -> DataFrame:
     """Rewrite a loaded typed table as a few sorted files at a new location; return them."""
     loaded = load_zone(spark, zone)
     work, table = loaded.work, loaded.table
+    files = files or maintenance.parts_for_size(spark, f"{work}/table")
     return maintenance.compact_trips(spark, table, f"{work}/compacted", files)
 
 
