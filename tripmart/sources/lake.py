@@ -57,7 +57,7 @@ def write_partitioned(
     Rows are rebalanced on the partition columns plus ``cluster``, so each file
     holds whole pickup dates, and sorted by ``order`` inside each file. Files stay
     few and large, a date-range read skips files by their min/max statistics, and
-    a reader that needs dates together (the bucketed table load) needs no
+    a reader that needs dates together (the typed table load) needs no
     shuffle. Adaptive execution splits a date too large for one task.
     """
     rows = df.hint("rebalance", *by, *cluster).sortWithinPartitions(*by, *order)
