@@ -76,6 +76,22 @@ def test_crowded_fingerprint_halves_lose_no_link(spark, monkeypatch):
     assert groups(prints, found) == groups(prints, links)
 
 
+def test_fingerprints_that_differ_in_their_highest_bit_link(spark):
+    rng = random.Random(6)
+    pairs = []
+    for size in (1, 2, 3, 4) * 60:
+        a = rng.getrandbits(64)
+        pairs.append((a, a ^ 1 << 63 ^ sum(1 << b for b in rng.sample(range(63), size - 1))))
+    pairs.append((5, 5 ^ 0xFFFFFFFF << 32))  # equal in one half, far in the other
+    crowd = rng.getrandbits(63)  # many that meet at one place
+    prints = {p for pair in pairs for p in pair} | {crowd ^ 1 << 63 ^ 1 << b for b in range(32)} | {crowd}
+    signed = {p - (p >> 63 << 64) for p in prints}
+    found = [(r.src, r.dst) for r in simhash.link_fingerprints(spark.createDataFrame([(p,) for p in signed], "fingerprint long")).collect()]
+    near = lambda a, b: ((a ^ b) & (1 << 64) - 1).bit_count() <= 3
+    assert all(near(a, b) for a, b in found)
+    assert groups(signed, found) == groups(signed, [(a, b) for a in signed for b in signed if a < b and near(a, b)])
+
+
 def test_benchmark_passages_are_found_with_replaced_words(spark):
     rng = random.Random(3)
     items = [sentence(rng, n) for n in (15, 20, 40, 59, 8)]

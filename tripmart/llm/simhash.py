@@ -66,6 +66,11 @@ def fingerprints(text: Column, shingle_words: int = 3) -> Column:
     return simhash(text)
 
 
+def _near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which fingerprints differ in few bits; as signed numbers, numpy would count the bits of their absolute values."""
+    return np.bitwise_count((a ^ b).view(np.uint64)) <= MAX_BITS
+
+
 def _linked(prints: np.ndarray, stored: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Links that join the fingerprints of one meeting place: stored ones among themselves and with visitors."""
     own, visiting = prints[stored], prints[~stored]
@@ -74,13 +79,13 @@ def _linked(prints: np.ndarray, stored: np.ndarray) -> Iterator[tuple[np.ndarray
         reached = [(root, True)]
         while reached:
             one, is_stored = reached.pop()
-            near = np.bitwise_count(own ^ one) <= MAX_BITS
+            near = _near(own, one)
             if near.any():
                 yield np.full(near.sum(), root), own[near]
                 reached += [(x, True) for x in own[near]]
                 own = own[~near]
             if is_stored and len(visiting):
-                near = np.bitwise_count(visiting ^ one) <= MAX_BITS
+                near = _near(visiting, one)
                 if near.any():
                     yield np.full(near.sum(), root), visiting[near]
                     reached += [(x, False) for x in visiting[near]]
@@ -98,7 +103,7 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = np.diff([*starts, len(place)])
         worth = (sizes > 1) & np.logical_or.reduceat(stored, starts)
         two = starts[worth & (sizes == 2)]
-        near = np.bitwise_count(prints[two] ^ prints[two + 1]) <= MAX_BITS
+        near = _near(prints[two], prints[two + 1])
         found = [(prints[two][near], prints[two + 1][near])]
         for start, size in zip(starts[worth & (sizes > 2)], sizes[worth & (sizes > 2)]):
             found += _linked(prints[start : start + size], stored[start : start + size])
