@@ -18,3 +18,13 @@ def test_stages_keep_the_documents_they_should(spark, data_dir):
     mixed = corpus_pipeline.run(spark, folder)
     assert mixed.columns == docs.columns
     assert {r.doc_id for r in mixed.collect()} <= kept
+
+
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    other = "a text of its own without an id"
+    rows = [(7, "delivered twice", "x")] * 40 + [(3, "Delivered twice", "y"), (None, "delivered twice", "z")]
+    rows += [(None, other, "x"), (None, other, "x"), (None, "one more that nobody else has", "x"), (7, "same id but new text", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key string").repartition(5)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted({rows[i] for i in (40, 42, 44, 45)}, key=str)

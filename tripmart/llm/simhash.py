@@ -183,6 +183,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """The documents without their near-duplicates: the smallest doc_id of each group stays."""
-    kept = near_duplicates(docs, shingle_words).where(F.col("doc_id") == F.col("component_id"))
-    return docs.join(kept.select("doc_id").distinct(), "doc_id", "left_semi")
+    """One row of each near-duplicate group, of those with the smallest doc_id; one without an id only if none has any.
+
+    The rows are numbered in a stored copy, since neither ids nor whole rows need be unique.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("number"))
+    rows = materialize(
+        docs.select(F.struct("*").alias("doc"), key.alias("key")), new_work_folder(docs.sparkSession, "simhash-rows")
+    )
+    groups = near_duplicates(rows.select(F.col("key").alias("doc_id"), "doc.text"), shingle_words)
+    kept = groups.where(F.col("doc_id.number") == F.col("component_id.number")).select(F.col("doc_id.number").alias("kept"))
+    return rows.join(kept, F.col("key.number") == F.col("kept"), "left_semi").select("doc.*")
