@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm import decontamination, jobs, mixing, simhash
-from tripmart.llm.language import UNDETERMINED
 from tripmart.plans.workspace import materialize, new_work_folder
 
 
@@ -23,8 +22,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told."""
-    return docs.where(jobs.train_language(docs).predict(F.col("text"))["language"] != UNDETERMINED)
+    """Documents in the languages of the labelled ones; all with a letter if none is labelled."""
+    return docs.where(jobs.train_language(docs, reject=True).recognises(F.col("text")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

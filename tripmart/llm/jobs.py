@@ -79,9 +79,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
 
 
-def train_language(docs: DataFrame) -> language.LanguageModel:
+def train_language(docs: DataFrame, reject: bool = False) -> language.LanguageModel:
     """The language model, trained without the held-out quarter of the documents."""
-    return language.train_on_labels(docs.where(_part(4) != 2))
+    return language.train_on_labels(docs.where(_part(4) != 2), reject=reject)
 
 
 def languages(spark: SparkSession, folder: str) -> DataFrame:

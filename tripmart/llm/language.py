@@ -5,7 +5,9 @@ filters of several widths slide over the window, the strongest response of each
 filter is kept (max pooling), and a softmax turns the responses into language
 probabilities. A text gets the language with the highest mean probability over all
 its windows, each weighted by the bytes it holds. The network is trained in numpy
-on windows of labelled texts.
+on windows of labelled texts. It can also learn to reject texts: an extra output
+then stands for all other languages, and its examples are the labelled texts with
+their letters exchanged.
 
 Defined cases: a text that is null or has no letter gets ``und`` with score 0, and
 so does every text if no labelled row was given.
@@ -13,6 +15,7 @@ so does every text if no labelled row was given.
 
 from __future__ import annotations
 
+import random
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +33,7 @@ WIDEST = max(WIDTHS)
 POSITIONS = WINDOW - WIDEST + 1
 CODES = 8  # numbers that stand for a byte
 FILTERS = 10  # per width
+MIN_SCORE = 0.5  # texts in two learned languages still reach it, mostly
 BATCH = 16  # windows scored at once, few enough for the processor's cache
 
 
@@ -99,6 +103,25 @@ class LanguageModel:
             return unknown
         return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), language(text)).otherwise(unknown)
 
+    def recognises(self, text: Column, least: float = MIN_SCORE) -> Column:
+        """Whether a text has a letter and gets a learned language with at least this score; any letter will do untrained."""
+        found = self.predict(text)
+        if not self.languages:
+            return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+        return (found["language"] != UNDETERMINED) & (found["score"] >= least)
+
+
+def exchange_letters(texts: list[str], seed: int = 7) -> list[str]:
+    """The texts as if in languages nobody knows: each with its own exchange of vowels and of consonants, or of all letters."""
+    rng = random.Random(seed)
+    vowels, consonants = "aeiouy", "bcdfghjklmnpqrstvwxz"
+    letters, out = vowels + consonants, []
+    for number, text in enumerate(texts):
+        groups = [letters] if number % 4 == 3 else [vowels, consonants]
+        new = "".join("".join(rng.sample(group, len(group))) for group in groups)
+        out.append(text.translate(str.maketrans(letters + letters.upper(), new + new.upper())))
+    return out
+
 
 def train(windows: pa.Array, languages: list[str], epochs: int = 12, rate: float = 0.01, seed: int = 1) -> LanguageModel:
     """Fit the network on short labelled texts; only their first window of bytes is read."""
@@ -152,11 +175,12 @@ def train(windows: pa.Array, languages: list[str], epochs: int = 12, rate: float
     return LanguageModel(names, codes, filters, bias, output)
 
 
-def train_on_labels(docs: DataFrame, rows: int = 4000, windows: int = 3, seed: int = 2) -> LanguageModel:
+def train_on_labels(docs: DataFrame, rows: int = 4000, windows: int = 3, seed: int = 2, reject: bool = False) -> LanguageModel:
     """Fit on ``windows`` passages from each of at most ``rows`` documents with a text and a ``lang``.
 
     The documents are those whose id hashes lowest. Each passage starts at a place
-    chosen by hash anywhere in the text.
+    chosen by hash anywhere in the text. With ``reject``, the network also learns to
+    answer ``und`` for texts in none of the languages.
     """
     key = F.xxhash64("doc_id", F.lit(seed))
     start = lambda i: 1 + F.pmod(F.xxhash64(key, i), F.greatest(F.length("text") - WINDOW, F.lit(1)))
@@ -172,4 +196,8 @@ def train_on_labels(docs: DataFrame, rows: int = 4000, windows: int = 3, seed: i
         .select("lang", F.explode("passages").alias("passage"))
         .toArrow()
     )
-    return train(whole_column(sample, "passage"), sample["lang"].to_pylist())
+    passages, languages = whole_column(sample, "passage"), sample["lang"].to_pylist()
+    if reject and languages:
+        unknown = pa.array(exchange_letters(passages.to_pylist()), passages.type)
+        passages, languages = pa.concat_arrays([passages, unknown]), languages + [UNDETERMINED] * len(unknown)
+    return train(passages, languages)
