@@ -125,14 +125,13 @@ def test_license_notices_are_found_anywhere_in_a_text(spark):
         for before, after in ((0, 0), (0, 30), (7, 0), (23, 50)):
             expected.setdefault(len(texts), set()).add(license_id)
             texts.append(f"{filler(before)}\n{notice}\n{filler(after)}")
+    both = [n for i, n in licenses.NOTICES if i in ("GPL-2.0-only", "GPL-3.0-only")]
+    expected[len(texts)] = {"GPL-2.0-only", "GPL-3.0-only"}
+    texts.append(" ".join(both))
     texts += [filler(100) for _ in range(20)]
     got = licenses.find_licenses(docs_of(spark, texts), licenses.common_notices(spark)).collect()
-    whole = {}
-    for r in got:
-        if r.share == 1:
-            whole.setdefault(r.doc_id, set()).add(r.license_id)
-    assert all(ids <= whole.get(doc, set()) for doc, ids in expected.items())
-    assert {r.doc_id for r in got} == set(expected)
+    assert sorted((r.doc_id, r.license_id) for r in got) == sorted((doc, i) for doc, ids in expected.items() for i in ids)
+    assert all(r.share == 1 for r in got)
 
 
 def test_top_k_matches_brute_force_with_ties_and_odd_vectors(spark, monkeypatch):

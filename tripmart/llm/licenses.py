@@ -7,7 +7,9 @@ probability equal to the share of shingles the windows have in common. A templat
 a single shingle still makes up a quarter of the two windows that hold it, and either
 meets it with a probability of 1 - (3/4) ** 16, so one of them does in over 99.9% of
 cases; longer templates share more. A match counts if the stretch of the document around it
-holds at least ``min_share`` of the template's distinct shingles.
+holds at least ``min_share`` of the template's distinct shingles. Related licenses
+share most of their words, so where matches overlap, only the one with the highest
+share counts, and of equal ones the longest.
 
 Only band values meet the templates' bands, which are broadcast in tables of at most
 ``BANDS_PER_PASS`` rows; a larger collection takes several passes. The texts of
@@ -23,7 +25,7 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.words import broadcast_if_small, word_hashes
@@ -47,6 +49,12 @@ NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
+    (
+        "GPL-2.0-or-later",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+        "option) any later version.",
+    ),
     (
         "GPL-3.0-or-later",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
@@ -121,14 +129,30 @@ def find_licenses(docs: DataFrame, templates: DataFrame, min_share: float = 0.8)
         f"{folder}/hits",
     )
     known = notices.withColumnRenamed("shingles", "template")
-    stretch = F.slice("shingles", F.greatest(F.col("begin") - WINDOW, F.lit(0)) + 1, F.size("template") + 2 * WINDOW)
-    share = F.size(F.array_intersect("template", stretch)) / F.size(F.array_distinct("template"))
-    return (
+    before = F.greatest(F.col("begin") - WINDOW, F.lit(0))
+    stretch = F.slice("shingles", before + 1, F.size("template") + 2 * WINDOW)
+    common = F.size(F.array_intersect("template", stretch))
+    places = F.transform(stretch, lambda s, i: F.when(F.array_contains("template", s), before + i))
+    matches = (
         texts.join(broadcast_if_small(hits), F.col("doc_id").eqNullSafe(F.col("hit_doc")))
         .join(known, F.col("hit_notice") == F.col("notice"))
-        .select("doc_id", "license_id", share.alias("share"), "begin")
-        .where(F.col("share") >= min_share)
+        .where(common / F.size(F.array_distinct("template")) >= min_share)
+        .select(
+            "doc_id",
+            F.xxhash64("shingles").alias("of_text"),
+            "license_id",
+            "begin",
+            F.struct((common / F.size(F.array_distinct("template"))).alias("share"), common.alias("common")).alias("rank"),
+            F.explode(F.array_compact(places)).alias("place"),
+        )
+    )
+    highest = F.max("rank").over(Window.partitionBy("doc_id", "of_text", "place"))
+    return (
+        matches.withColumn("leads", F.col("rank") == highest)
+        .groupBy("doc_id", "of_text", "license_id", "begin", "rank")
+        .agg(F.min("leads").alias("leads"))
+        .where("leads")
         .groupBy("doc_id", "license_id")
-        .agg(F.max(F.struct("share", (-F.col("begin")).alias("minus_begin"))).alias("best"))
+        .agg(F.max(F.struct("rank.share", (-F.col("begin")).alias("minus_begin"))).alias("best"))
         .select("doc_id", "license_id", "best.share", (-F.col("best.minus_begin")).alias("first_word"))
     )
