@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import decontamination, language, licenses, mixing, quality, simhash, top_k, toxicity, warc
+from tripmart.llm import (
+    alignment, codebooks, cover_tree, decontamination, language, licenses, mixing, quality, simhash, top_k, toxicity, warc,
+)
 from tripmart.plans.workspace import new_work_folder
 
 QUALITY_THRESHOLD = 0.3
@@ -96,3 +98,26 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best inner products for every fiftieth vector, against all others."""
     return top_k.top_k(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every vector, its error and that of its label, and a digest of the codebooks."""
+    encoded, books, _ = codebooks.fit_and_encode(table(spark, folder, "embeddings"))
+    return codebooks.with_label_error(encoded).select(
+        "vec_id",
+        F.lower(F.hex("codes")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.codebooks_digest(books)).alias("codebooks_sha256"),
+    )
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of every vector, and whether it is the one to keep."""
+    found = cover_tree.near_duplicate_vectors(table(spark, folder, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers go together in every document."""
+    return alignment.alignment_strength(alignment.align_documents(table(spark, folder, "documents")))
