@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.operators.summary import in_order
-from tripmart.sources.lake import refuse_overlap
+from tripmart.sources.paths import refuse_overlap
 from tripmart.sources.tables import DISTRIBUTION_KEY, SORT_KEY, quote_name, table_location
 
 
@@ -22,6 +22,13 @@ def parts_for_size(spark: SparkSession, location: str, part_bytes: int = 256 <<
     return max(1, math.ceil(stored / part_bytes))
 
 
+def buckets_for_dates(spark: SparkSession, table: str) -> int:
+    """Buckets for ``cluster_trips``: one for each part's worth of files, no more than there are dates or than Spark allows."""
+    dates = spark.table(table).select(*DISTRIBUTION_KEY).distinct().count()
+    allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return max(1, min(parts_for_size(spark, table_location(spark, table)), dates, allowed))
+
+
 def cluster_trips(trips: DataFrame, table: str, buckets: int, location: str | None = None) -> DataFrame:
     """Rewrite ``trips`` as a new table bucketed by pickup date and sorted by date and hour.
 

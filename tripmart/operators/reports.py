@@ -106,7 +106,8 @@ def top_routes(trips: DataFrame, min_trips: int = 100, k: int = 50) -> DataFrame
     )
 
 
-def _duration_report(trips: DataFrame, bucket: Column) -> DataFrame:
+def duration_report(trips: DataFrame, bucket: Column) -> DataFrame:
+    """Trips, mean charge, mean distance and revenue per duration bucket, shortest first."""
     grouped = summarize(
         trips.withColumn("duration_bucket", bucket),
         ["duration_bucket"],
@@ -126,7 +127,7 @@ def trip_duration_analysis(trips: DataFrame, contiguous: bool = False) -> DataFr
     The default buckets keep the original closed ranges, so a 5.5-minute trip is
     counted as '60+ min'; ``contiguous=True`` uses gap-free buckets instead.
     """
-    return _duration_report(trips, C.duration_bucket("trip_duration_minutes", contiguous))
+    return duration_report(trips, C.duration_bucket("trip_duration_minutes", contiguous))
 
 
 def weekly_revenue(trips: DataFrame) -> DataFrame:

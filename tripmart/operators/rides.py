@@ -15,7 +15,8 @@ from tripmart.operators.reports import share_of_total
 from tripmart.operators.summary import in_order
 from tripmart.operators.view_sql import PANEL_VIEWS
 from tripmart.sources.schemas import RIDE_SCHEMA
-from tripmart.sources.tables import publish_views
+from tripmart.sources.paths import same_path
+from tripmart.sources.tables import forget_external_table, publish_views, table_location
 
 RIDE_DURATION_BUCKETS = ("Under 10min", "10-20min", "20-30min", "Over 30min")
 SHARED, SOLO = "Shared", "Solo"
@@ -191,8 +192,11 @@ def publish_panel_views(spark: SparkSession, table: str, prefix: str = "vw_", sc
 def register_ride_files(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Register ride files as an external table with the declared ride schema; files stay in place.
 
-    Registering again shows files that came since.
+    Registering again shows files that came since, and a new ``path`` takes the place of
+    the old one.
     """
+    if spark.catalog.tableExists(table) and not same_path(table_location(spark, table), path):
+        forget_external_table(spark, table, RIDE_SCHEMA.names)
     if spark.catalog.tableExists(table):
         spark.catalog.refreshTable(table)
     else:

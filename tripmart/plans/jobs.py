@@ -343,7 +343,7 @@ def cluster_trips(spark: SparkSession, zone: str, buckets: int | None = None) ->
     """Rewrite a loaded typed table bucketed by pickup date, in as many buckets as its size asks for; return its rows."""
     loaded = load_zone(spark, zone)
     work, table = loaded.work, loaded.table
-    buckets = buckets or maintenance.parts_for_size(spark, f"{work}/table")
+    buckets = buckets or maintenance.buckets_for_dates(spark, table)
     return maintenance.cluster_trips(spark.table(table), unique_name("trips_clustered"), buckets, f"{work}/clustered")
 
 

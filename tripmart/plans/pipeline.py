@@ -10,7 +10,8 @@ from tripmart.operators.cleaning import clean_trips
 from tripmart.operators.enrichment import conform_trips, enrich_trips
 from tripmart.operators.rides import lake_rides
 from tripmart.sources.jdbc import read_jdbc, reload_jdbc
-from tripmart.sources.lake import read_lake, refuse_overlap, write_partitioned
+from tripmart.sources.lake import read_lake, write_partitioned
+from tripmart.sources.paths import refuse_overlap
 from tripmart.sources.raw import Sources, read_raw_folder, read_raw_zone, read_rides, source_map
 from tripmart.sources.tables import reload_table
 

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
-from collections.abc import Iterable
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.sources.schemas import ENRICHED_TRIP_COLUMNS, ENRICHED_TRIP_SCHEMA, LAKE_PARTITION_COLUMNS
-from tripmart.sources.tables import quote_name, sql_string
+from tripmart.sources.tables import forget_external_table, quote_name, sql_string
 
 # Stored layout of a lake folder: data columns, then the partition columns.
 LAKE_SCHEMA = T.StructType(
@@ -20,29 +19,6 @@ LAKE_SCHEMA = T.StructType(
 )
 
 
-def _normalize(path: str) -> str:
-    if path.startswith("file://"):
-        path = path[len("file://") :]
-    elif path.startswith("file:"):
-        path = path[len("file:") :]
-    if "://" in path:
-        return path.rstrip("/")
-    return os.path.realpath(os.path.abspath(path)).rstrip("/")
-
-
-def paths_overlap(a: str, b: str) -> bool:
-    """Whether one path equals or lies inside the other."""
-    x, y = _normalize(a), _normalize(b)
-    return x == y or x.startswith(y + "/") or y.startswith(x + "/")
-
-
-def refuse_overlap(target: str, sources: Iterable[str], what: str = "lake folder") -> None:
-    """Raise before anything is written when ``target`` overlaps any source path."""
-    for source in sources:
-        if paths_overlap(target, source):
-            raise ValueError(f"{what} {target!r} overlaps source {source!r}")
-
-
 def write_partitioned(
     df: DataFrame,
     path: str,
@@ -71,6 +47,31 @@ def append_partitioned(df: DataFrame, path: str) -> None:
     rows.write.mode("append").partitionBy(*LAKE_PARTITION_COLUMNS).parquet(path)
 
 
+def month_number() -> Column:
+    """A partition's year and month as one number, 202507 for July 2025."""
+    return F.col("pickup_year") * 100 + F.col("pickup_month")
+
+
+def months_in(df: DataFrame) -> set[int]:
+    """The months that hold rows of a partitioned folder or table, read from its partition columns alone."""
+    return {number for (number,) in df.select(month_number()).distinct().collect()}
+
+
+def replace_months(df: DataFrame, path: str, emptied: Collection[int]) -> None:
+    """Replace the partitions that ``df`` has rows for, and clear those of the ``emptied`` months; others stay.
+
+    Rows are dealt by partition and pickup date where they have one, as in ``write_partitioned``.
+    """
+    dates = [c for c in ("pickup_date", "pickup_hour") if c in df.columns]
+    rows = df.hint("rebalance", *LAKE_PARTITION_COLUMNS, *dates[:1]).sortWithinPartitions(*LAKE_PARTITION_COLUMNS, *dates)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*LAKE_PARTITION_COLUMNS).parquet(path)
+    nothing = df.sparkSession.createDataFrame([], df.drop(*LAKE_PARTITION_COLUMNS).schema)
+    for month in sorted(emptied):
+        # Dynamic overwrite leaves a partition alone when no row comes for it.
+        nothing.write.mode("overwrite").parquet(f"{path}/pickup_year={month // 100}/pickup_month={month % 100}")
+
+
 def read_lake(spark: SparkSession, path: str) -> DataFrame:
     """The lake's enriched trips, partition columns taken from the folder names."""
     return spark.read.schema(LAKE_SCHEMA).parquet(path).select(*ENRICHED_TRIP_COLUMNS)
@@ -106,13 +107,11 @@ def register_lake_table(spark: SparkSession, path: str, table: str) -> DataFrame
     The schema is read from the files and the partition columns from the folder
     names; every partition folder present is registered. An empty lake is
     registered with the lake's declared layout. Registering again
-    replaces the catalog entry (never the files), so removed partitions vanish.
+    replaces the catalog entry (never the files), so removed partitions vanish. A
+    table of that name with other columns is refused.
     """
     if spark.catalog.tableExists(table):
-        kind = spark.catalog.getTable(table).tableType
-        if kind != "EXTERNAL":
-            raise ValueError(f"{table} exists as a {kind} table; refusing to replace it")
-        spark.sql(f"DROP TABLE {quote_name(table)}")
+        forget_external_table(spark, table, ENRICHED_TRIP_COLUMNS)
     if not read_lake(spark, path).isEmpty():
         spark.catalog.createTable(table, path=path, source="parquet")
     else:

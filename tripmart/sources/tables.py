@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,9 @@ from tripmart.sources.schemas import TRIPS_COLUMNS, TRIPS_TABLE_COLUMNS
 # Layout of the typed table: rows of a pickup date stored together, ordered by date and hour.
 DISTRIBUTION_KEY = ("pickup_date",)
 SORT_KEY = ("pickup_date", "pickup_hour")
+# Partition columns of a typed table that is kept by month.
+MONTH_COLUMNS = ("pickup_year", "pickup_month")
+OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
 def quote_name(name: str) -> str:
@@ -37,13 +41,15 @@ def create_trips_table(
     *,
     location: str | None = None,
     buckets: int | None = None,
+    by_month: bool = False,
     namespace_location: str | None = None,
 ) -> None:
     """Create the 27-column typed trip table if absent; reports then read it by name.
 
     With ``buckets`` the table is bucketed by pickup date and sorted by date and
     hour, so date groupings and date-range reports read co-located files without
-    a shuffle. With ``location`` the table is external and keeps its files there.
+    a shuffle. With ``by_month`` it is partitioned by pickup year and month, which come
+    last among its columns, and single months can be replaced. With ``location`` the table is external and keeps its files there.
     A qualified name (``namespace.table``) creates the namespace first if absent,
     at ``namespace_location`` when given.
     """
@@ -55,10 +61,17 @@ def create_trips_table(
         layout = (
             f"\nCLUSTERED BY ({', '.join(DISTRIBUTION_KEY)}) SORTED BY ({', '.join(SORT_KEY)}) INTO {int(buckets)} BUCKETS"
         )
+    if by_month:
+        layout = f"\nPARTITIONED BY ({', '.join(MONTH_COLUMNS)}){layout}"
     where = f"\nLOCATION {sql_string(location)}" if location else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {quote_name(table)} (\n  {columns}\n) USING parquet{layout}{where}")
 
 
+def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    """The table's partition columns, empty when it is not partitioned."""
+    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+
+
 def bucket_columns(spark: SparkSession, table: str) -> list[str]:
     """The table's bucket columns, empty when it is not bucketed."""
     return [c.name for c in spark.catalog.listColumns(table) if c.isBucket]
@@ -73,6 +86,14 @@ def table_location(spark: SparkSession, table: str) -> str:
     raise ValueError(f"table {table} has no location")
 
 
+def forget_external_table(spark: SparkSession, table: str, columns: Collection[str]) -> None:
+    """Drop the catalog entry of an external table with these columns, never its files; anything else of that name is refused."""
+    kind = spark.catalog.getTable(table).tableType
+    if kind != "EXTERNAL" or set(spark.table(table).columns) != set(columns):
+        raise ValueError(f"{table} exists as another {kind.lower()} table; refusing to replace it")
+    spark.sql(f"DROP TABLE {quote_name(table)}")
+
+
 def reload_table(trips: DataFrame, table: str, *, dates_together: bool = False) -> None:
     """Empty the existing table and load ``trips`` into it, keeping its definition.
 
@@ -85,10 +106,47 @@ def reload_table(trips: DataFrame, table: str, *, dates_together: bool = False)
     """
     spark = trips.sparkSession
     keys = bucket_columns(spark, table)
-    rows = trips.select(*TRIPS_COLUMNS)
+    rows = trips.select(*_stored_order(spark, table))
     if keys and not dates_together:
         rows = rows.hint("rebalance", *keys)
-    rows.write.insertInto(table, overwrite=True)
+    with partition_overwrite(spark, "static"):
+        rows.write.insertInto(table, overwrite=True)
+
+
+def _stored_order(spark: SparkSession, table: str) -> list[str]:
+    """The typed table's columns as the table stores them: partition columns come last."""
+    last = partition_columns(spark, table)
+    return [c for c in TRIPS_COLUMNS if c not in last] + last
+
+
+@contextmanager
+def partition_overwrite(spark: SparkSession, mode: str) -> Iterator[None]:
+    """Have overwriting inserts replace the whole table (``static``) or only partitions that get rows (``dynamic``)."""
+    before = spark.conf.get(OVERWRITE_MODE)
+    spark.conf.set(OVERWRITE_MODE, mode)
+    try:
+        yield
+    finally:
+        spark.conf.set(OVERWRITE_MODE, before)
+
+
+def reload_months(trips: DataFrame, table: str, emptied: Collection[int] = ()) -> None:
+    """Replace the months that ``trips`` has rows for in a table kept by month, and drop the ``emptied`` ones; others stay.
+
+    Months are numbers such as 202507.
+    """
+    spark = trips.sparkSession
+    if partition_columns(spark, table) != list(MONTH_COLUMNS):
+        raise ValueError(f"table {table!r} is not partitioned by {', '.join(MONTH_COLUMNS)}")
+    columns = _stored_order(spark, table)
+    with partition_overwrite(spark, "dynamic"):
+        trips.select(*columns).write.insertInto(table, overwrite=True)
+    nothing = ", ".join(f"CAST(NULL AS {kind})" for name, kind, _ in TRIPS_TABLE_COLUMNS if name not in MONTH_COLUMNS)
+    for month in sorted(emptied):
+        partition = f"PARTITION (pickup_year = {month // 100}, pickup_month = {month % 100})"
+        # An external table keeps the files of a dropped partition, so they are replaced first.
+        spark.sql(f"INSERT OVERWRITE TABLE {quote_name(table)} {partition} SELECT {nothing} WHERE false")
+        spark.sql(f"ALTER TABLE {quote_name(table)} DROP IF EXISTS {partition}")
 
 
 VIEW_KINDS = {"catalog": "VIEW", "session": "TEMPORARY VIEW", "global": "GLOBAL TEMPORARY VIEW"}

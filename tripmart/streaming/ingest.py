@@ -12,7 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.operators.cleaning import clean_trips
 from tripmart.operators.enrichment import enrich_trips
-from tripmart.sources.lake import LAKE_SCHEMA, append_partitioned, read_lake, refuse_overlap
+from tripmart.sources.lake import LAKE_SCHEMA, append_partitioned, read_lake
+from tripmart.sources.paths import refuse_overlap
 from tripmart.sources.raw import conform_to_schema
 from tripmart.sources.schemas import LAKE_PARTITION_COLUMNS, RAW_TRIP_SCHEMA
 
