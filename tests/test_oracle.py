@@ -14,6 +14,7 @@ PURE = [
     "trip_duration_analysis_contiguous", "weekly_revenue", "verify_load", "report_reconciliation",
     "rides_by_hour", "rides_by_day", "ride_duration_breakdown", "shared_vs_solo", "driver_pay_vs_platform_cut",
     "ride_headlines", "zone_demand", "rides_by_platform", "rides_by_base", "rejections_by_drop",
+    "rides_in_progress", "prior_ride_fare", "near_repeat_trips",
 ]
 WRITING = [
     "taxi_etl_run", "lake_partition_counts", "daily_revenue_for_date", "register_lake_table", "cluster_trips",

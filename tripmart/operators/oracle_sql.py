@@ -392,6 +392,41 @@ FROM pooled WHERE pickup_zone IS NOT NULL AND dropoff_zone IS NOT NULL GROUP BY
 
 _NEXT_TRIPS_CTE = TRIPS_CTE.replace(RAW_ZONE_CTE, f"raw AS (SELECT {_NEXT_COLUMNS} FROM taxi_trips_next)")
 
+# A zone is busiest at the start of some ride, or of the hour for rides that reach into it.
+RIDES_IN_PROGRESS_SQL = f"""WITH {RIDES_CTE},
+whole AS (SELECT PULocationID AS zone, date_trunc('second', pickup_datetime) AS a, date_trunc('second', dropoff_datetime) AS b FROM rides),
+cut AS (
+    SELECT zone, h, greatest(a, h) AS a, least(b, h + INTERVAL 1 HOUR) AS b
+    FROM (SELECT *, unnest(generate_series(date_trunc('hour', a), b - INTERVAL 1 SECOND, INTERVAL 1 HOUR)) AS h FROM whole)
+),
+at_starts AS (
+    SELECT s.zone, s.h, s.a, COUNT(*) AS n FROM (SELECT DISTINCT zone, h, a FROM cut) s
+    JOIN cut c ON c.zone = s.zone AND c.h = s.h AND c.a <= s.a AND s.a < c.b GROUP BY ALL
+)
+SELECT h AS hour_start, zone AS pickup_zone, peak_rides, ride_seconds
+FROM (SELECT zone, h, MAX(n) AS peak_rides FROM at_starts GROUP BY ALL)
+JOIN (SELECT zone, h, CAST(SUM(epoch(b) - epoch(a)) AS BIGINT) AS ride_seconds FROM cut GROUP BY ALL) USING (zone, h)"""
+
+PRIOR_RIDE_FARE_SQL = f"""WITH {TRIPS_CTE},
+{RIDES_CTE},
+started AS (
+    SELECT PULocationID AS zone, pickup_datetime AS since, base_passenger_fare AS fare, trip_miles AS miles FROM rides
+    QUALIFY row_number() OVER (PARTITION BY zone, since ORDER BY fare, miles) = 1
+)
+SELECT vendor_id, tpep_pickup_datetime, pu_location_id AS pickup_zone, trip_distance, fare_amount,
+    since AS ride_pickup_datetime, fare AS ride_fare, miles AS ride_miles
+FROM trips ASOF LEFT JOIN started ON zone = pu_location_id AND since < tpep_pickup_datetime"""
+
+NEAR_REPEAT_TRIPS_SQL = f"""WITH {TRIPS_CTE},
+numbered AS (SELECT *, row_number() OVER () AS n FROM trips)
+SELECT a.vendor_id, a.tpep_pickup_datetime, a.tpep_dropoff_datetime, a.pu_location_id, a.do_location_id,
+    a.trip_distance, a.fare_amount, a.total_amount, COUNT(*) AS near_repeats
+FROM numbered a JOIN numbered b ON a.fare_amount = b.fare_amount AND a.n <> b.n
+    AND a.pu_location_id IS NOT DISTINCT FROM b.pu_location_id AND a.do_location_id IS NOT DISTINCT FROM b.do_location_id
+    AND abs(epoch_us(a.tpep_pickup_datetime) - epoch_us(b.tpep_pickup_datetime)) <= 60000000
+    AND abs(epoch_us(a.tpep_dropoff_datetime) - epoch_us(b.tpep_dropoff_datetime)) <= 60000000
+GROUP BY a.n, 1, 2, 3, 4, 5, 6, 7, 8"""
+
 REPORT_VIEWS_AFTER_RELOAD_SQL = f"""WITH {_NEXT_TRIPS_CTE},
 routes AS (
     SELECT COUNT(*) AS n FROM trips WHERE pu_location_id IS NOT NULL AND do_location_id IS NOT NULL
@@ -449,5 +484,8 @@ ORACLE_SQL = {
     "ride_lake_run": RIDE_LAKE_SQL,
     "taxi_ride_hail_share": TAXI_RIDE_HAIL_SHARE_SQL,
     "zone_travel_times": ZONE_TRAVEL_TIMES_SQL,
+    "rides_in_progress": RIDES_IN_PROGRESS_SQL,
+    "prior_ride_fare": PRIOR_RIDE_FARE_SQL,
+    "near_repeat_trips": NEAR_REPEAT_TRIPS_SQL,
     "report_views_after_reload": REPORT_VIEWS_AFTER_RELOAD_SQL,
 }

@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators import checks, maintenance, market, quality, reports, rides
+from tripmart.operators import checks, fleet, layout, maintenance, market, matching, quality, reports, rides
 from tripmart.operators.cleaning import clean_trips as _clean
 from tripmart.operators.enrichment import conform_trips as _conform
 from tripmart.operators.enrichment import enrich_trips as _enrich
@@ -253,9 +253,32 @@ def ride_lake_run(spark: SparkSession, zone: str) -> DataFrame:
     return spark.read.schema(columns).parquet(lake).select(*columns.names)
 
 
+def _lake_rides(spark: SparkSession, zone: str) -> DataFrame:
+    return rides.lake_rides(read_ride_feed(spark, zone))
+
+
+def rides_in_progress(spark: SparkSession, zone: str) -> DataFrame:
+    """Rides under way at once, and time driven, per pickup zone and hour."""
+    return fleet.rides_in_progress(_lake_rides(spark, zone))
+
+
 # Taxis and ride-hail together
 
 
+def prior_ride_fare(spark: SparkSession, zone: str) -> DataFrame:
+    """Each taxi trip beside the last ride-hail ride that started before it in its zone."""
+    return matching.prior_ride_fare(_trips(spark, zone), _lake_rides(spark, zone))
+
+
+def near_repeat_trips(spark: SparkSession, zone: str) -> DataFrame:
+    """Taxi trips that were sent twice with small differences.
+
+    The typed rows are stored first, since they are read three times.
+    """
+    trips = materialize(_trips(spark, zone), f"{new_work_folder(spark, 'near-repeats')}/trips")
+    return matching.near_repeat_trips(trips)
+
+
 def taxi_ride_hail_share(spark: SparkSession, zone: str) -> DataFrame:
     """Taxi and ride-hail trips and the ride-hail share per pickup date and zone."""
     return market.taxi_ride_hail_share(_trips(spark, zone), rides.lake_rides(read_ride_feed(spark, zone)))
@@ -355,6 +378,13 @@ def compact_trips(spark: SparkSession, zone: str, files: int | None = None) -> D
     return maintenance.compact_trips(spark, table, f"{work}/compacted", files)
 
 
+def cluster_by_date_and_zone(spark: SparkSession, zone: str) -> DataFrame:
+    """Store the trips for queries on one date or one zone; how much each such query reads."""
+    loaded = load_zone(spark, zone)
+    stored = layout.cluster_by_date_and_zone(spark, loaded.table, f"{loaded.work}/by-date-and-zone")
+    return layout.rows_to_read(stored)
+
+
 def analyze_trips(spark: SparkSession, zone: str) -> DataFrame:
     """Store and return column statistics of a loaded typed table."""
     table = load_zone(spark, zone).table
