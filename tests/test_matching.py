@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tripmart.operators import layout
 from tripmart.operators.cleaning import clean_trips
 from tripmart.operators.enrichment import conform_trips, enrich_trips
-from tripmart.operators.fleet import rides_in_progress
+from tripmart.operators.fleet import rides_in_progress, shareable_rides
 from tripmart.operators.matching import near_repeat_trips, prior_ride_fare
 from tripmart.plans.workspace import unique_name
 from tripmart.sources.tables import create_trips_table, reload_table
@@ -38,6 +38,15 @@ def test_rides_ending_as_others_begin_do_not_overlap(spark):
     assert rides_in_progress(frame.limit(0)).count() == 0
 
 
+def test_pairs_of_solo_rides(spark):
+    midnight = dt.datetime(2025, 7, 2)
+    starts = {1: [0, 200, 400], 2: [0, 200, 400, 600], 3: [0, 301], 4: [-100, 100, 100], 5: [-90_000, -100, 200, 400, 90_000], 6: [0, 300, 300.5]}
+    rides = [(zone, 9, midnight + dt.timedelta(seconds=s), "N") for zone, times in starts.items() for s in times] + [(1, 9, midnight, "Y")]
+    frame = spark.createDataFrame(rides, "PULocationID int, DOLocationID int, pickup_datetime timestamp_ntz, shared_match_flag string")
+    got = {r.pickup_zone: (r.solo_rides, r.possible_pairs) for r in shareable_rides(frame).collect()}
+    assert got == {1: (3, 1), 2: (4, 2), 3: (2, 0), 4: (3, 1), 5: (5, 1), 6: (3, 1)}
+
+
 @pytest.mark.parametrize("slice_minutes", [1, 60, 10_000_000])
 def test_ride_before_each_trip(spark, slice_minutes):
     rng = random.Random(slice_minutes)

@@ -15,11 +15,12 @@ PURE = [
     "rides_by_hour", "rides_by_day", "ride_duration_breakdown", "shared_vs_solo", "driver_pay_vs_platform_cut",
     "ride_headlines", "zone_demand", "rides_by_platform", "rides_by_base", "rejections_by_drop",
     "rides_in_progress", "prior_ride_fare", "near_repeat_trips",
+    "revenue_subtotals", "revenue_outliers", "shareable_rides",
 ]
 WRITING = [
     "taxi_etl_run", "lake_partition_counts", "daily_revenue_for_date", "register_lake_table", "cluster_trips",
     "compact_trips", "taxi_etl_replace_month", "schema_audit", "publish_report_views", "publish_ride_panels",
-    "quarantine_invalid_trips",
+    "quarantine_invalid_trips", "extend_trip_schema",
 ]
 ORDERED = {
     "daily_revenue", "peak_hour_analysis", "payment_distribution", "top_routes", "trip_duration_analysis",

@@ -33,6 +33,12 @@ def trip_duration(pickup: Column | str, dropoff: Column | str) -> Column:
     return (F.unix_timestamp(_col(dropoff)) - F.unix_timestamp(_col(pickup))) / 60
 
 
+def micros(time: Column | str) -> Column:
+    """A zone-less time as microseconds, whatever the session's time zone."""
+    fraction = F.extract(F.lit("SECOND"), _col(time)) % 1
+    return F.unix_timestamp(_col(time)) * 1_000_000 + (fraction * 1_000_000).cast("long")
+
+
 def pickup_hour(pickup: Column | str) -> Column:
     """Hour of day, 0-23."""
     return F.hour(_col(pickup))

@@ -62,14 +62,17 @@ def require_zones(df: DataFrame, pickup: str = "pu_location_id", dropoff: str =
     return df.filter(F.col(pickup).isNotNull() & F.col(dropoff).isNotNull())
 
 
-def clean_trips(raw: DataFrame) -> DataFrame:
-    """The load's row rules, then one copy of each distinct surviving row."""
+def clean_trips(raw: DataFrame, charges: tuple[str, ...] = ()) -> DataFrame:
+    """The load's row rules, then one copy of each distinct surviving row.
+
+    ``charges`` names delivered columns beyond the declared ones, which then count when rows are compared.
+    """
     return (
         raw.transform(require_timestamps)
         .transform(require_positive_distance)
         .transform(require_positive_fare)
         .transform(require_passenger_range)
-        .transform(drop_duplicate_trips)
+        .transform(drop_duplicate_trips, (*RAW_TRIP_COLUMNS, *charges))
     )
 
 

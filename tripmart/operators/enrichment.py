@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions import columns as C
 from tripmart.operators.cleaning import DROPOFF, PICKUP, require_duration_range
-from tripmart.sources.schemas import ENRICHED_TRIP_COLUMNS, TRIPS_TABLE_COLUMNS
+from tripmart.sources.schemas import ENRICHED_TRIP_COLUMNS, MONEY, TRIPS_TABLE_COLUMNS
 
 
 def add_trip_features(df: DataFrame) -> DataFrame:
@@ -26,19 +26,20 @@ def add_trip_features(df: DataFrame) -> DataFrame:
     )
 
 
-def enrich_trips(cleaned: DataFrame) -> DataFrame:
-    """Cleaned trips plus the derived columns, keeping trips of 0 to 300 minutes."""
-    return add_trip_features(cleaned).transform(require_duration_range).select(*ENRICHED_TRIP_COLUMNS)
+def enrich_trips(cleaned: DataFrame, charges: tuple[str, ...] = ()) -> DataFrame:
+    """Cleaned trips plus the derived columns, keeping trips of 0 to 300 minutes; ``charges`` are kept beside the declared columns."""
+    return add_trip_features(cleaned).transform(require_duration_range).select(*ENRICHED_TRIP_COLUMNS, *charges)
 
 
-def conform_trips(enriched: DataFrame, *, lenient: bool = False) -> DataFrame:
+def conform_trips(enriched: DataFrame, *, lenient: bool = False, charges: tuple[str, ...] = ()) -> DataFrame:
     """Rename, cast and order enriched trips to the 27-column typed trip table.
 
     Amounts become decimal(10,2), rounded half away from zero; a value too large
     for that type is an error unless ``lenient`` is set, which turns it into NULL.
+    ``charges`` follow as further amounts.
     """
     out = []
-    for name, sql_type, source in TRIPS_TABLE_COLUMNS:
+    for name, sql_type, source in (*TRIPS_TABLE_COLUMNS, *((charge, MONEY, charge) for charge in charges)):
         col = F.col(source)
         if sql_type.startswith("decimal"):
             amount = col.try_cast(sql_type)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.functions.columns import micros
+
 RIDE_COLUMNS = ("ride_pickup_datetime", "ride_fare", "ride_miles")
 
 
@@ -64,12 +66,6 @@ REPEAT_COLUMNS = (
 )
 
 
-def _micros(column: str) -> Column:
-    """A zone-less time as microseconds, whatever the session's time zone."""
-    fraction = F.extract(F.lit("SECOND"), F.col(column)) % 1
-    return F.unix_timestamp(column) * 1_000_000 + (fraction * 1_000_000).cast("long")
-
-
 def near_repeat_trips(trips: DataFrame, max_seconds: int = 60) -> DataFrame:
     """Trips of the typed table that have near repeats, and how many.
 
@@ -86,7 +82,7 @@ def near_repeat_trips(trips: DataFrame, max_seconds: int = 60) -> DataFrame:
     span = max(max_seconds, 1) * 1_000_000
 
     times = {"picked": "tpep_pickup_datetime", "dropped": "tpep_dropoff_datetime"}
-    moment = {name: _micros(column) for name, column in times.items()}
+    moment = {name: micros(column) for name, column in times.items()}
     distinct = trips.groupBy(*REPEAT_KEYS, *[value.alias(name) for name, value in moment.items()]).agg(F.count(F.lit(1)).alias("copies"))
     spans = [F.floor(F.col(name) / span) for name in times]
     stored = distinct.select(*[F.col(c).alias(f"other_{c}") for c in (*REPEAT_KEYS, *times, "copies")], *[s.alias(f"in_{n}") for s, n in zip(spans, times)])

@@ -427,6 +427,53 @@ FROM numbered a JOIN numbered b ON a.fare_amount = b.fare_amount AND a.n <> b.n
     AND abs(epoch_us(a.tpep_dropoff_datetime) - epoch_us(b.tpep_dropoff_datetime)) <= 60000000
 GROUP BY a.n, 1, 2, 3, 4, 5, 6, 7, 8"""
 
+REVENUE_SUBTOTALS_SQL = f"""WITH {TRIPS_CTE},
+leveled AS (
+    SELECT total_amount, zone_level, period_level, CASE zone_level WHEN 'zone' THEN pu_location_id END AS pickup_zone,
+        CASE period_level WHEN 'all' THEN NULL ELSE CAST(date_trunc(period_level, pickup_date) AS DATE) END AS period_start
+    FROM trips, (VALUES ('day'), ('month'), ('year'), ('all')) p(period_level), (VALUES ('zone'), ('all')) z(zone_level)
+)
+SELECT period_level, period_start, zone_level, pickup_zone, COUNT(*) AS total_trips,
+    {_sum('total_amount')} AS total_revenue, {_mean('total_amount')} AS avg_fare
+FROM leveled GROUP BY ALL"""
+
+REVENUE_OUTLIERS_SQL = f"""WITH {TRIPS_CTE},
+known AS (SELECT * FROM trips WHERE pu_location_id IS NOT NULL AND pickup_date BETWEEN '2025-07-01' AND '2025-08-31'),
+daily AS (SELECT pu_location_id AS zone, pickup_date AS day, coalesce({_cents('total_amount')}, 0) AS cents FROM known GROUP BY ALL),
+filled AS (
+    SELECT zone, day, coalesce(cents, 0) AS cents
+    FROM (SELECT zone, CAST(unnest(generate_series(DATE '2025-07-01', DATE '2025-08-31', INTERVAL 1 DAY)) AS DATE) AS day FROM (SELECT DISTINCT zone FROM daily))
+    LEFT JOIN daily USING (zone, day)
+),
+usual AS (
+    SELECT a.zone, a.day, any_value(a.cents) AS cents, quantile_disc(b.cents, 0.5) AS mid, list(b.cents) AS earlier
+    FROM filled a JOIN filled b ON a.zone = b.zone AND b.day BETWEEN a.day - INTERVAL 28 DAY AND a.day - INTERVAL 1 DAY
+    WHERE a.day >= '2025-07-29' GROUP BY ALL
+),
+spread AS (SELECT zone, day, cents, mid, quantile_disc(abs(x - mid), 0.5) AS deviation FROM (SELECT *, unnest(earlier) AS x FROM usual) GROUP BY ALL)
+SELECT zone AS pickup_zone, day AS pickup_date, cents / 100.0 AS revenue, mid / 100.0 AS usual_revenue, deviation / 100.0 AS usual_deviation
+FROM spread WHERE mid <> 0 AND abs(cents - mid) > 5 * deviation"""
+
+SHAREABLE_RIDES_SQL = f"""WITH {RIDES_CTE},
+solo AS (
+    SELECT PULocationID AS pickup_zone, DOLocationID AS dropoff_zone, epoch_us(pickup_datetime) AS at_us
+    FROM rides WHERE shared_match_flag IS DISTINCT FROM 'Y'
+),
+marked AS (
+    SELECT *, CASE WHEN at_us - lag(at_us) OVER w <= 300000000 THEN 0 ELSE 1 END AS begins
+    FROM solo WINDOW w AS (PARTITION BY pickup_zone, dropoff_zone ORDER BY at_us)
+),
+numbered AS (SELECT *, SUM(begins) OVER (PARTITION BY pickup_zone, dropoff_zone ORDER BY at_us) AS chain FROM marked),
+chains AS (SELECT pickup_zone, dropoff_zone, chain, COUNT(*) AS n FROM numbered GROUP BY ALL)
+SELECT pickup_zone, dropoff_zone, CAST(SUM(n) AS BIGINT) AS solo_rides, CAST(SUM(n // 2) AS BIGINT) AS possible_pairs
+FROM chains GROUP BY ALL"""
+
+_WITH_CHARGE = ENRICHED_CTE.replace(f"{_RAW_COLUMNS} FROM taxi_trips\n", f"{_RAW_COLUMNS}, NULL AS cbd_congestion_fee FROM taxi_trips\n")
+_WITH_CHARGE = _WITH_CHARGE.replace(f"{_NEXT_COLUMNS} FROM", f"{_NEXT_COLUMNS}, cbd_congestion_fee FROM")
+EXTEND_TRIP_SCHEMA_SQL = f"""WITH {_WITH_CHARGE}
+SELECT pickup_date, CAST(cbd_congestion_fee AS {_MONEY}) AS cbd_congestion_fee, COUNT(*) AS lake_trips, COUNT(*) AS table_trips
+FROM enriched GROUP BY 1, 2"""
+
 REPORT_VIEWS_AFTER_RELOAD_SQL = f"""WITH {_NEXT_TRIPS_CTE},
 routes AS (
     SELECT COUNT(*) AS n FROM trips WHERE pu_location_id IS NOT NULL AND do_location_id IS NOT NULL
@@ -486,6 +533,10 @@ ORACLE_SQL = {
     "zone_travel_times": ZONE_TRAVEL_TIMES_SQL,
     "rides_in_progress": RIDES_IN_PROGRESS_SQL,
     "prior_ride_fare": PRIOR_RIDE_FARE_SQL,
+    "shareable_rides": SHAREABLE_RIDES_SQL,
+    "extend_trip_schema": EXTEND_TRIP_SCHEMA_SQL,
+    "revenue_subtotals": REVENUE_SUBTOTALS_SQL,
+    "revenue_outliers": REVENUE_OUTLIERS_SQL,
     "near_repeat_trips": NEAR_REPEAT_TRIPS_SQL,
     "report_views_after_reload": REPORT_VIEWS_AFTER_RELOAD_SQL,
 }

@@ -16,11 +16,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators import checks, fleet, layout, maintenance, market, matching, quality, reports, rides
+from tripmart.operators import checks, fleet, layout, maintenance, market, matching, quality, reports, revenue, rides
 from tripmart.operators.cleaning import clean_trips as _clean
 from tripmart.operators.enrichment import conform_trips as _conform
 from tripmart.operators.enrichment import enrich_trips as _enrich
 from tripmart.operators.summary import in_order
+from tripmart.plans import evolution
 from tripmart.plans.pipeline import build_enriched, build_trips, run_pipeline, run_ride_pipeline
 from tripmart.plans.workspace import materialize, new_work_folder, unique_name
 from tripmart.sources import lake as lake_io
@@ -170,6 +171,18 @@ def zone_demand(spark: SparkSession, zone: str) -> DataFrame:
     return reports.zone_demand(_trips(spark, zone))
 
 
+def revenue_subtotals(spark: SparkSession, zone: str) -> DataFrame:
+    """Revenue per pickup zone and in all, per day, month and year and overall."""
+    return revenue.revenue_subtotals(_trips(spark, zone))
+
+
+def revenue_outliers(spark: SparkSession, zone: str) -> DataFrame:
+    """Zones and days of the drops' months whose revenue departs sharply from the four weeks before."""
+    first = min(DROP_MONTHS.values())
+    after = max(DROP_MONTHS.values()) + dt.timedelta(days=31)
+    return revenue.revenue_outliers(_trips(spark, zone), first, after.replace(day=1) - dt.timedelta(days=1))
+
+
 def verify_load(spark: SparkSession, zone: str) -> DataFrame:
     """Row count, date coverage and revenue totals of the typed table."""
     return checks.verify_load(_trips(spark, zone))
@@ -262,6 +275,11 @@ def rides_in_progress(spark: SparkSession, zone: str) -> DataFrame:
     return fleet.rides_in_progress(_lake_rides(spark, zone))
 
 
+def shareable_rides(spark: SparkSession, zone: str) -> DataFrame:
+    """Solo rides per route and the most pairs they could have formed."""
+    return fleet.shareable_rides(_lake_rides(spark, zone))
+
+
 # Taxis and ride-hail together
 
 
@@ -314,6 +332,15 @@ def taxi_etl_replace_month(spark: SparkSession, zone: str) -> DataFrame:
     return in_order(joined, *keys)
 
 
+def extend_trip_schema(spark: SparkSession, zone: str, charge: str = "cbd_congestion_fee") -> DataFrame:
+    """Load the first drop, then the next one with a charge that is new; trips per date and charge afterwards."""
+    first = load_zone(spark, zone, TAXI_DROPS[:1])
+    evolution.add_drop_with_charge(spark, taxi_sources(zone)[TAXI_DROPS[1]], first.lake, first.table, charge)
+    return evolution.held_by_date_and_charge(
+        evolution.read_extended_lake(spark, first.lake, charge), spark.table(first.table), charge
+    )
+
+
 def lake_partition_counts(spark: SparkSession, zone: str) -> DataFrame:
     """Rows and date range per lake partition after a load."""
     lake = load_zone(spark, zone).lake

@@ -6,6 +6,8 @@ import functools
 import os
 from collections.abc import Mapping, Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,8 +38,8 @@ def scan_raw_trips(spark: SparkSession, path: str) -> DataFrame:
 def read_raw_folder(spark: SparkSession, folder: str) -> DataFrame:
     """All drops under one folder as one frame with the declared trip schema.
 
-    Files are grouped by the schema stored in them, since months differ in column types.
-    Only file names and schemas reach the driver.
+    Files are grouped by the column types stored in them, since months differ there.
+    Only file names reach the driver.
     """
     files = (
         spark.read.format("binaryFile")
@@ -46,14 +48,25 @@ def read_raw_folder(spark: SparkSession, folder: str) -> DataFrame:
         .load(folder)
         .select("path")
     )
-    groups: dict[str, list[str]] = {}
-    for (path,) in sorted(files.collect()):
-        groups.setdefault(spark.read.parquet(path).schema.json(), []).append(path)
-    if not groups:
+    paths = [path for (path,) in sorted(files.collect())]
+    if not paths:
         raise ValueError(f"no Parquet files under {folder!r}")
-    return functools.reduce(
-        DataFrame.unionByName, [conform_to_schema(spark.read.parquet(*paths)) for paths in groups.values()]
-    )
+    return functools.reduce(DataFrame.unionByName, map(conform_to_schema, _of_one_schema(spark, paths)))
+
+
+def _of_one_schema(spark: SparkSession, paths: list[str]) -> list[DataFrame]:
+    """The files as few frames, each of files whose column types agree.
+
+    Spark reads the footers of all files in one job and fails if types disagree; the files
+    are then halved. Months lie together in name order, so a few cuts are enough.
+    """
+    try:
+        return [spark.read.option("mergeSchema", "true").parquet(*paths)]
+    except (PySparkException, Py4JJavaError) as error:
+        if len(paths) == 1 or "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+    middle = len(paths) // 2
+    return _of_one_schema(spark, paths[:middle]) + _of_one_schema(spark, paths[middle:])
 
 
 def _find(schema: T.StructType, name: str) -> T.StructField | None:

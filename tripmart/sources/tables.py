@@ -106,17 +106,20 @@ def reload_table(trips: DataFrame, table: str, *, dates_together: bool = False)
     """
     spark = trips.sparkSession
     keys = bucket_columns(spark, table)
-    rows = trips.select(*_stored_order(spark, table))
+    rows = _as_stored(trips, table)
     if keys and not dates_together:
         rows = rows.hint("rebalance", *keys)
     with partition_overwrite(spark, "static"):
         rows.write.insertInto(table, overwrite=True)
 
 
-def _stored_order(spark: SparkSession, table: str) -> list[str]:
-    """The typed table's columns as the table stores them: partition columns come last."""
-    last = partition_columns(spark, table)
-    return [c for c in TRIPS_COLUMNS if c not in last] + last
+def _as_stored(trips: DataFrame, table: str) -> DataFrame:
+    """The trips with the table's columns in its own order; columns that were added to the table and are not given become NULL."""
+    stored = trips.sparkSession.table(table).schema
+    missing = set(stored.names) - set(trips.columns)
+    if missing & set(TRIPS_COLUMNS):
+        raise ValueError(f"trips lack {', '.join(sorted(missing & set(TRIPS_COLUMNS)))}")
+    return trips.select(*[F.lit(None).cast(f.dataType).alias(f.name) if f.name in missing else F.col(f.name) for f in stored])
 
 
 @contextmanager
@@ -138,10 +141,10 @@ def reload_months(trips: DataFrame, table: str, emptied: Collection[int] = ()) -
     spark = trips.sparkSession
     if partition_columns(spark, table) != list(MONTH_COLUMNS):
         raise ValueError(f"table {table!r} is not partitioned by {', '.join(MONTH_COLUMNS)}")
-    columns = _stored_order(spark, table)
+    rows = _as_stored(trips, table)
     with partition_overwrite(spark, "dynamic"):
-        trips.select(*columns).write.insertInto(table, overwrite=True)
-    nothing = ", ".join(f"CAST(NULL AS {kind})" for name, kind, _ in TRIPS_TABLE_COLUMNS if name not in MONTH_COLUMNS)
+        rows.write.insertInto(table, overwrite=True)
+    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in rows.schema if f.name not in MONTH_COLUMNS)
     for month in sorted(emptied):
         partition = f"PARTITION (pickup_year = {month // 100}, pickup_month = {month % 100})"
         # An external table keeps the files of a dropped partition, so they are replaced first.
@@ -149,6 +152,12 @@ def reload_months(trips: DataFrame, table: str, emptied: Collection[int] = ()) -
         spark.sql(f"ALTER TABLE {quote_name(table)} DROP IF EXISTS {partition}")
 
 
+def add_column(spark: SparkSession, table: str, name: str, sql_type: str) -> None:
+    """Add a column to the table unless it has it; rows already stored show NULL."""
+    if name not in spark.table(table).columns:
+        spark.sql(f"ALTER TABLE {quote_name(table)} ADD COLUMNS ({quote_name(name)} {sql_type})")
+
+
 VIEW_KINDS = {"catalog": "VIEW", "session": "TEMPORARY VIEW", "global": "GLOBAL TEMPORARY VIEW"}
 
 
