@@ -148,3 +148,9 @@ def test_language_of_whole_texts(spark):
     assert got[900] == got[901] == got[902] == ("und", 0.0)
     untrained = language.train_on_labels(docs.limit(0))
     assert docs.select(untrained.predict(F.col("text")).alias("p")).where("p.language <> 'und'").count() == 0
+
+
+def test_language_sample_is_full_however_few_documents_are_labelled(spark, monkeypatch):
+    monkeypatch.setattr(language, "train", lambda passages, languages: languages)
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "'some words' AS text", "CASE WHEN id % 100 = 0 THEN 'en' END AS lang")
+    assert len(language.train_on_labels(docs, rows=100, windows=2)) == 200

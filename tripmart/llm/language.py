@@ -187,9 +187,10 @@ def train_on_labels(docs: DataFrame, rows: int = 4000, windows: int = 3, seed: i
     passages = F.transform(
         F.sequence(F.lit(1), F.lit(windows)), lambda i: F.substring(F.col("text"), start(i).cast("int"), F.lit(WINDOW))
     )
+    labelled = docs.where(F.col("lang").isNotNull())
     sample = (
-        docs.where(below_hash(key, rows, docs.count()))
-        .where(F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull())
+        labelled.where(below_hash(key, rows, labelled.count()))
+        .where(F.col("text").rlike(r"\p{L}"))
         .select("lang", passages.alias("passages"), key.alias("order"))
         .orderBy("order", "lang", "passages")
         .limit(rows)
