@@ -1,5 +1,6 @@
 """Operators that compare rows, against brute force over small made-up rows."""
 
+import itertools
 import random
 
 import numpy as np
@@ -104,12 +105,14 @@ def test_benchmark_passages_are_found_with_replaced_words(spark):
                 copy[4 + 5 * k] = "other"
             leaked.add((len(texts), number))
             texts.append(" ".join(sentence(rng, 30)) + "\n" + ", ".join(copy).upper() + ". " + " ".join(sentence(rng, 9)))
-    texts += [" ".join(sentence(rng, 200)) for _ in range(10)] + [" ".join(items[4])]
+    texts += [" ".join(sentence(rng, 200)) for _ in range(10)]
+    leaked.add((len(texts), 4))  # a short item, alone in its text
+    texts.append(" ".join(items[4]))
     benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)] + [(9, None)], "item_id long, text string")
     docs = docs_of(spark, texts)
     got = decontamination.contaminated_documents(docs, benchmark).collect()
     assert {(r.doc_id, r.item_id) for r in got} == leaked
-    assert all(r.doc_word - r.item_word == 30 and r.share >= 0.8 for r in got)
+    assert all(r.doc_word - r.item_word == (0 if r.item_id == 4 else 30) and r.share >= 0.8 for r in got)
     kept = decontamination.remove_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == set(range(len(texts))) - {d for d, _ in leaked}
@@ -117,6 +120,53 @@ def test_benchmark_passages_are_found_with_replaced_words(spark):
     assert decontamination.contaminated_documents(docs, benchmark.limit(0)).count() == 0
 
 
+def holds(words, item, excerpt=decontamination.EXCERPT):
+    """Brute force: whether a fifth of the item's words at most, or of an excerpt's, are replaced at any place."""
+    for shift in range(-len(item), len(words)):
+        same = [0 <= k + shift < len(words) and words[k + shift] == word for k, word in enumerate(item)]
+        parts = [same] + [same[k : k + excerpt] for k in range(len(item) - excerpt + 1)]
+        if len(item) >= 3 and any(5 * sum(part) >= 4 * len(part) for part in parts):
+            return True
+    return False
+
+
+def test_leaks_with_words_replaced_anywhere_match_brute_force(spark):
+    rng = random.Random(7)
+    items = [sentence(rng, n) for n in (1, 2, *range(3, 61))]
+    texts = []
+    for item in items:
+        for extra in (0, 0, 0, 1, 2):  # as many words replaced as may be, or more
+            copy = list(item)
+            for k in rng.sample(range(len(item)), min(len(item), len(item) // 5 + extra)):
+                copy[k] = "other"
+            first = rng.choice([0, 0, len(item) // 3])  # some texts quote only the rest of the item
+            texts.append(sentence(rng, rng.randrange(9)) + copy[first:] + sentence(rng, rng.randrange(9)))
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    got = decontamination.contaminated_documents(docs_of(spark, [" ".join(t) for t in texts]), benchmark).collect()
+    expected = {(d, i) for d, words in enumerate(texts) for i, item in enumerate(items) if holds(words, item)}
+    assert len(got) == len(expected) and {(r.doc_id, r.item_id) for r in got} == expected
+
+
+def test_masks_meet_every_way_to_replace_a_fifth_of_the_words():
+    for size in range(3, 21):
+        masks = decontamination.MASKS[max(least for least in decontamination.MASKS if least <= size)]
+        seeds = [{i + k for k, bit in enumerate(m) if bit == "1"} for m in masks for i in range(size - len(m) + 1)]
+        assert all(any(seed.isdisjoint(places) for seed in seeds) for places in itertools.combinations(range(size), size // 5))
+
+
+def test_leaks_are_removed_by_row_whatever_the_ids(spark):
+    rng = random.Random(8)
+    item = " ".join(sentence(rng, 20))
+    clean = [" ".join(sentence(rng, 30)) for _ in range(50)]
+    rows = [(None, t, "x", "y", "z") for t in clean] + [(None, item, "x", "y", "z"), (4, item, "x", "y", "z"), (4, clean[0], "x", "y", "z")]
+    docs = spark.createDataFrame([*rows, (5, None, "x", "y", "z")], "doc_id long, text string, matched_id string, text_key string, `a.b` string")
+    benchmark = spark.createDataFrame([(None, item), (None, item), (None, "three other words"), (1, None)], "item_id long, text string")
+    kept = decontamination.remove_contaminated(docs, benchmark)
+    assert kept.columns == docs.columns
+    assert sorted(r.text or "" for r in kept.collect()) == sorted(["", *clean, clean[0]])
+    assert sorted(str(r.doc_id) for r in decontamination.contaminated_documents(docs, benchmark).collect()) == ["4", "None"]
+
+
 def test_license_notices_are_found_anywhere_in_a_text(spark):
     rng = random.Random(5)
     filler = lambda n: " ".join(sentence(rng, n))

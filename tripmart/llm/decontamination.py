@@ -1,20 +1,23 @@
 """Find benchmark passages in training documents, also where some words were replaced.
 
 Spaced seeds: a mask over consecutive words names the positions that must agree and
-ignores the rest. Each mask hashes every window of the benchmark items and of the
-documents, and equal hashes are hits. Several masks ignore different positions, so a
-passage with replaced words still meets one of them. Around each hit, the words of item
-and document are compared place by place, and the overlap counts if at least
-``min_share`` of them agree.
+ignores the rest. Documents and benchmark items are hashed under the same masks at every
+word, and equal hashes are hits. The masks are chosen so that an item with up to a fifth of
+its words replaced, wherever they stand, still meets one of them. Around each hit, item and
+document are then compared word by word. A document holds an item if, without words added or
+left out,
+
+- at least ``min_share`` of all the item's words agree, or
+- so do those of ``EXCERPT`` consecutive words of it, for documents that quote a part.
 
 Only window hashes meet the benchmark's seeds, which are broadcast in tables of at most
-``SEEDS_PER_PASS`` rows; a larger benchmark takes several passes. The texts of documents
-with a hit are read once more for the comparison.
+``SEEDS_PER_PASS`` rows; a larger benchmark takes several passes. Documents with a hit are
+read once more for the comparison.
 
-Defined cases: words are runs of letters and digits in any case; null texts, and
-items and documents shorter than a mask, have no window and match nothing; repeated
-rows and documents with the same id give one match per item; empty tables give no
-matches.
+Defined cases: words are runs of letters and digits in any case. Null texts, and items of
+fewer than three words, match nothing. Every document row is judged by its own text, so
+null and repeated ids mix nothing up, and repeated rows each give their own matches. Repeated
+benchmark rows count once. Empty tables give no matches.
 """
 
 from __future__ import annotations
@@ -28,82 +31,110 @@ from pyspark.sql import functions as F
 from tripmart.llm.words import broadcast_if_small, word_hashes
 from tripmart.plans.workspace import materialize, new_work_folder
 
-MASKS = ("10000111111", "11100101101", "11101010011")
-SPAN = 11
-MARGIN = 2  # words compared on each side of a hit
+# Masks by the least number of words in an item; an item uses the last entry that it is long enough for.
+MASKS = {
+    3: ("111",),
+    5: ("1111", "11011", "10111", "11101"),
+    10: ("11111", "111011", "11010011"),
+    15: ("1111011", "11001000111", "1101010000101"),
+}
+LEAST_SHARE = 0.8  # what the masks are sure to find
+EXCERPT = 15
 SEEDS_PER_PASS = 1_000_000
 
 
-def _seeds(words: Column) -> Column:
-    """Hashes of all windows under all masks: first every window under the first mask, and so on."""
-    last = F.size(words) - SPAN
+def _family(size: Column) -> Column:
+    """The entry of ``MASKS`` for items of ``size`` words; null for shorter ones."""
+    return F.array_max(F.filter(F.array(*map(F.lit, MASKS)), lambda least: least <= size))
 
-    def under(number: int, mask: str) -> Column:
-        looked_at = [k for k, bit in enumerate(mask) if bit == "1"]
-        return F.transform(
-            F.sequence(F.lit(0), last), lambda i: F.xxhash64(F.lit(number), *[F.get(words, i + k) for k in looked_at])
-        )
 
-    return F.when(last >= 0, F.concat(*[under(number, mask) for number, mask in enumerate(MASKS)]))
+def _seed_rows(texts: DataFrame, key: str, families: list[int], own_family: bool = False) -> DataFrame:
+    """Rows (key, at, seed) for every word and mask of texts with a ``words`` column; some seeds are null.
 
+    ``own_family`` keeps each text to the masks for its own length.
+    """
+    size, at = F.size("words"), F.col("at")
 
-def _seed_rows(texts: DataFrame, key: str) -> DataFrame:
-    """Rows (key, at, seed) for every window and mask of texts with a ``words`` column."""
-    # Only the window count goes along with the elements, no array. The outer form keeps Spark from testing the
-    # array in a filter first, which would compute it twice; texts without windows give a null seed.
-    return (
-        texts.select(key, (F.size("words") - SPAN + 1).alias("windows"), _seeds(F.col("words")).alias("seeds"))
-        .select(key, "windows", F.posexplode_outer("seeds").alias("slot", "seed"))
-        .select(key, (F.col("slot") % F.col("windows")).alias("at"), "seed")
+    def seed(family: int, mask: str) -> Column:
+        fits = at + len(mask) <= size
+        looked_at = [F.get("words", at + k) for k, bit in enumerate(mask) if bit == "1"]
+        return F.when(fits & (_family(size) == family) if own_family else fits, F.xxhash64(F.lit(mask), F.lit(family), *looked_at))
+
+    # Outer forms keep Spark from testing the arrays in a filter first, which would compute the words twice.
+    places = F.when(size >= min(MASKS), F.sequence(F.lit(0), size - min(MASKS)))
+    seeds = F.array(*[seed(family, mask) for family in families for mask in MASKS[family]])
+    return texts.select(key, "words", F.explode_outer(places).alias("at")).select(key, "at", F.explode_outer(seeds).alias("seed"))
+
+
+def _overlap(shift: Column, min_share: float) -> Column:
+    """The longest passage of the item that the document holds ``shift`` words further on; null if there is none."""
+    size = F.size("item_words")
+    replaced = F.filter(
+        F.sequence(F.lit(0), size - 1), lambda k: ~F.get("item_words", k).eqNullSafe(F.get("words", k + shift))
     )
+    allowed = math.floor(EXCERPT * (1 - min_share) + 1e-9)
+
+    def passage(length: Column, others: Column, item_word: Column) -> Column:
+        return F.struct(
+            length.alias("words_compared"), ((length - others) / length).alias("share"),
+            item_word.alias("item_word"), (item_word + shift).alias("doc_word"),
+        )
 
+    def excerpts(bounds: Column) -> Column:
+        """Stretches between two replaced words with exactly the allowed number of replaced words inside."""
+        length = lambda k: F.get(bounds, k + allowed + 1) - F.get(bounds, k) - 1
+        starts = F.filter(F.sequence(F.lit(0), F.size(bounds) - 1), lambda k: length(k) >= EXCERPT)
+        return F.transform(starts, lambda k: passage(length(k), F.lit(allowed), F.get(bounds, k) + 1))
 
-def _overlap(at: Column) -> Column:
-    """Share of equal words around the item position ``at``, the words compared, and where they begin."""
-    first = F.greatest(at - MARGIN, -F.col("shift"), F.lit(0))
-    last = F.least(at + SPAN + MARGIN, F.size("item_words"), F.size("words") - F.col("shift")) - 1
-    same = F.filter(F.sequence(first, last), lambda k: F.get("item_words", k) == F.get("words", k + F.col("shift")))
-    compared = last - first + 1
-    return F.struct(
-        (F.size(same) / compared).alias("share"), compared.alias("words_compared"), (-first).alias("minus_item_word")
+    whole = F.size(replaced) <= size * (1 - min_share) + 1e-9
+    return F.when(whole, passage(size, F.size(replaced), F.lit(0))).otherwise(
+        F.array_max(excerpts(F.concat(F.array(F.lit(-1)), replaced, F.array(size))))
     )
 
 
-def contaminated_documents(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.8) -> DataFrame:
-    """The best overlap of each document and item: doc_id, item_id, share, words_compared, doc_word, item_word."""
+def _matches(docs: DataFrame, benchmark: DataFrame, min_share: float) -> DataFrame:
+    """Rows (doc_id, text_key, item_id, best) for every document row and item that it holds."""
+    if not LEAST_SHARE <= min_share <= 1:
+        raise ValueError(f"min_share must lie between {LEAST_SHARE} and 1")
     folder = new_work_folder(docs.sparkSession, "benchmark-leaks")
-    texts = docs.select("doc_id", word_hashes(F.col("text")).alias("words"))
-    items = benchmark.select("item_id", word_hashes(F.col("text")).alias("words"))
-    seeds = materialize(_seed_rows(items, "item_id").withColumnRenamed("at", "item_at"), f"{folder}/seeds")
+    items = benchmark.select("item_id", word_hashes(F.col("text")).alias("item_words")).distinct()
+    items = materialize(items.select("*", F.monotonically_increasing_id().alias("item")), f"{folder}/items")
+    lengths = items.select(_family(F.size("item_words")).alias("least")).where("least IS NOT NULL").distinct()
+    families = sorted(r.least for r in lengths.collect()) or [max(MASKS)]  # one row per entry of MASKS at most
+    seeds = _seed_rows(items.select("item", F.col("item_words").alias("words")), "item", families, own_family=True)
+    seeds = materialize(seeds.where("seed IS NOT NULL").withColumnRenamed("at", "item_at"), f"{folder}/seeds")
     passes = max(1, math.ceil(seeds.count() / SEEDS_PER_PASS))
     parts = [seeds.where(F.pmod(F.xxhash64("seed"), F.lit(passes)) == n) for n in range(passes)] if passes > 1 else [seeds]
-    windows = _seed_rows(texts, "doc_id")
+
+    texts = docs.select("doc_id", "text", F.md5("text").alias("text_key"))
+    windows = _seed_rows(texts.select("text_key", word_hashes(F.col("text")).alias("words")), "text_key", families)
     hits = reduce(DataFrame.unionAll, [windows.join(F.broadcast(part), "seed") for part in parts])
     # Hits of one passage lie on one diagonal: the same distance between document and item position.
-    diagonals = hits.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.collect_set("item_at").alias("hits")  # no more than the item has words
-    )
-    diagonals = materialize(diagonals.withColumnsRenamed({"doc_id": "hit_doc", "item_id": "hit_item"}), f"{folder}/hits")
-    best = F.array_max(F.transform("hits", _overlap))
+    diagonals = hits.groupBy("text_key", "item").agg(F.collect_set(F.col("at") - F.col("item_at")).alias("shifts"))
+    by_text = diagonals.groupBy("text_key").agg(F.collect_list(F.struct("item", "shifts")).alias("near"))
+    by_text = materialize(by_text, f"{folder}/hits")
     return (
-        texts.join(broadcast_if_small(diagonals), F.col("doc_id").eqNullSafe(F.col("hit_doc")))
-        .join(items.withColumnRenamed("words", "item_words"), F.col("hit_item").eqNullSafe(F.col("item_id")))
-        .select("doc_id", "item_id", "shift", best.alias("best"))
-        .where(F.col("best.share") >= min_share)
-        .groupBy("doc_id", "item_id")
-        .agg(F.max(F.struct("best", "shift")).alias("top"))
-        .select(
-            "doc_id", "item_id", "top.best.share", "top.best.words_compared",
-            (F.col("top.shift") - F.col("top.best.minus_item_word")).alias("doc_word"),
-            (-F.col("top.best.minus_item_word")).alias("item_word"),
-        )
+        texts.join(broadcast_if_small(by_text), "text_key")
+        .select("doc_id", "text_key", word_hashes(F.col("text")).alias("words"), "near")
+        .select("doc_id", "text_key", "words", F.explode_outer("near").alias("near"))
+        .select("doc_id", "text_key", "words", "near.item", "near.shifts")
+        .join(items, "item")
+        .select("doc_id", "text_key", "item_id", F.array_max(F.transform("shifts", lambda s: _overlap(s, min_share))).alias("best"))
+        .where("best IS NOT NULL")
+    )
+
+
+def contaminated_documents(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.8) -> DataFrame:
+    """The longest overlap of each document row and item: doc_id, item_id, share, words_compared, doc_word, item_word."""
+    return _matches(docs, benchmark, min_share).select(
+        "doc_id", "item_id", "best.share", "best.words_compared", "best.doc_word", "best.item_word"
     )
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.8) -> DataFrame:
-    """The documents that hold no benchmark passage."""
-    found = contaminated_documents(docs, benchmark, min_share)
-    matched = materialize(
-        found.select(F.col("doc_id").alias("matched_id")).distinct(), new_work_folder(docs.sparkSession, "contaminated")
+    """The document rows that hold no benchmark passage."""
+    leaked = materialize(
+        _matches(docs, benchmark, min_share).select("text_key").distinct(), new_work_folder(docs.sparkSession, "contaminated")
     )
-    return docs.join(matched, F.col("doc_id").eqNullSafe(F.col("matched_id")), "left_anti")
+    rows = docs.select(F.struct("*").alias("doc"), F.md5("text").alias("key"))
+    return rows.join(broadcast_if_small(leaked), F.col("key") == F.col("text_key"), "left_anti").select("doc.*")
