@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tripmart.llm import chat, language, mixing, quality, toxicity, warc
+from tripmart.llm import chat, language, mixing, quality, toxicity, training_sample, warc
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, size string, score string"
 
@@ -119,6 +119,11 @@ def test_toxicity_tolerates_inserted_characters(spark):
     odd = [plain(rng) + " d-i-m-w-i-t " + plain(rng), plain(rng) + " num*pty " + plain(rng), "", None, plain(rng, 9000)]
     scores = [r.p for r in frame(spark, [(i, t, None, None, None) for i, t in enumerate(odd)]).select(model.score(F.col("text")).alias("p")).collect()]
     assert min(scores[:2]) > max(scores[2:]) and max(scores[2:]) < 0.5
+    # Made up for the test: the same insults with wide gaps, bullets and zero-width spaces between their letters.
+    gaps = [plain(rng) + " " + gap.join(word) + " " + plain(rng) for word in ("numpty", "dimwit") for gap in (". ", " - ", "•", "\u200b", " … ")]
+    gapped = frame(spark, [(i, t, None, None, None) for i, t in enumerate(gaps)]).select(model.score(F.col("text")).alias("p"))
+    assert gapped.where("p >= 0.5").count() >= 9
+    assert docs.limit(0).select(model.score(F.col("text"))).count() == 0
     empty = toxicity.train_on_labels(docs, labels.limit(0))
     assert docs.select(empty.score(F.col("text")).alias("p")).where("p > 0.001").count() == 0
 
@@ -136,6 +141,24 @@ def test_quality_learns_from_labels(spark):
     assert quality.train_on_labels(docs, labels.limit(0)).intercept < 0
 
 
+def test_long_texts_are_sampled_like_short_ones(spark):
+    docs = spark.range(60).selectExpr("id AS doc_id", "repeat(concat('w', id, ' '), 500 + 100 * id) AS text", "'x' AS label", "id AS sampled_id")
+    labels = spark.range(60).selectExpr("id AS doc_id", "CAST(id % 2 AS INT) AS good")
+    sample = training_sample.labelled_texts(docs, labels, "good", {"text": F.col("text")}, per_label=20, max_chars=40_000).to_pylist()
+    assert [sum(r["label"] == v for r in sample) for v in (0, 1)] == [20, 20]
+    assert {len(r["text"]) for r in sample} == {1000}  # every text is longer than its share
+    assert len({r["text"].split()[1] for r in sample}) == 40
+
+
+def test_passage_length_fills_the_room():
+    rng = random.Random(5)
+    for _ in range(200):
+        lengths, total = [rng.randrange(50) for _ in range(rng.randrange(12))], rng.randrange(400)
+        cut = lambda longest: sum(min(n, longest) for n in lengths)
+        expected = max(n for n in range(max(lengths, default=0) + 1) if cut(n) <= total)
+        assert training_sample.passage_length(lengths, total) == expected
+
+
 def test_language_of_whole_texts(spark):
     rng = random.Random(4)
     write = lambda parts: " ".join("".join(rng.choice(parts) for _ in range(rng.randrange(1, 5))) for _ in range(80))

@@ -11,6 +11,7 @@ occurrence of a word counts 1/n in a text of n words.
 Defined cases: null and empty texts have no words and statistics of 0, and are
 scored like any other; a missing recorded length is taken as 0. If the training
 rows lack one of the labels, every text scores the share of good rows (0 without any).
+Repeated rows score alike, and an empty table gives no scores.
 """
 
 from __future__ import annotations
@@ -177,7 +178,10 @@ def train(
 
 
 def train_on_labels(docs: DataFrame, labels: DataFrame, per_label: int = 3000) -> QualityModel:
-    """Fit on at most ``per_label`` good and as many bad texts among the labelled documents."""
+    """Fit on at most ``per_label`` good and as many bad texts among the labelled documents.
+
+    Of the longest ones it reads a passage, as ``labelled_texts`` describes.
+    """
     inputs = {"text": F.col("text"), "words": hashed_words(F.col("text")), "length": F.col("n_chars").cast("long")}
     sample = labelled_texts(docs, labels, "quality", inputs, per_label)
     columns = [whole_column(sample, name) for name in inputs]

@@ -6,6 +6,7 @@ starts in one text never reaches the next. Null and empty texts hold no bytes.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,23 +30,23 @@ class PaddedTexts:
     lengths: np.ndarray
 
 
-def padded_texts(column: pa.Array, padding: int, align: int = 1, one_byte_letters: bool = False) -> PaddedTexts:
+def padded_texts(
+    column: pa.Array, padding: int, align: int = 1, prepare: Callable[[np.ndarray], np.ndarray] | None = None
+) -> PaddedTexts:
     """Copy the texts one after another with ``padding`` zeros or more after each, starts at multiples of ``align``.
 
-    ``one_byte_letters`` leaves out the lead bytes of longer characters, so an
-    accented Latin letter is one byte and stands next to its neighbours.
+    ``prepare`` turns the bytes of each text into those to copy.
     """
     data, offsets = raw_bytes(column)
     bounds = offsets.tolist()
     texts = [data[a:b] for a, b in zip(bounds, bounds[1:])]
-    if one_byte_letters:
-        lengths = np.array([np.count_nonzero(text < 0xC0) for text in texts], np.int64)
-    else:
-        lengths = np.diff(offsets)
+    if prepare:
+        texts = [prepare(text) for text in texts]
+    lengths = np.array([len(text) for text in texts], np.int64)
     room = -(-(lengths + padding) // align) * align
     ends = np.cumsum(room)
     starts = ends - room
     out = np.zeros(int(ends[-1]) if len(ends) else 0, np.uint8)
     for start, length, text in zip(starts.tolist(), lengths.tolist(), texts):
-        out[start : start + length] = text[text < 0xC0] if one_byte_letters else text
+        out[start : start + length] = text
     return PaddedTexts(out, starts, lengths)

@@ -2,8 +2,9 @@
 
 The kernel compares two short windows of text by the letter triples they share,
 in order but not always next to each other: a triple that spans k letters counts
-``decay ** (k - 3)``. Separators and inserted characters only widen a span, so
-``i-d-i-o-t`` still resembles ``idiot``. Nyström landmarks, which are windows of
+``decay ** (k - 3)``. Inserted characters only widen a span, and any run of
+separators counts as one, so ``i-d-i-o-t`` and ``i . d . i . o . t`` still resemble
+``idiot``. Nyström landmarks, which are windows of
 the training texts, give every window a short feature vector, and a linear
 support vector machine separates the windows of toxic texts from clean ones. As
 labels mark whole texts, the toxic windows to learn from are those around letter
@@ -18,7 +19,7 @@ logistic model over its highest windows gives the probability.
 Defined cases: null, empty and letterless texts have no triples and get the score
 of an empty window, which is low once toxic examples were seen. If the training
 rows lack one of the labels, every text scores the share of toxic rows (0 without
-any rows).
+any rows). Repeated rows score alike, and an empty table gives no scores.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ TRIPLES = 1 << (3 * SYMBOL_BITS)
 SPAN = 5  # letters a triple may stretch over
 WINDOW = 8  # triple starts in a window
 REACH = WINDOW + SPAN
-PIECE = 64  # bytes that give one window, their highest
+PIECE = 64  # symbols that give one window, their highest
 BLOCK = 1 << 15
 TOP = 3
 MOST_PLACES = 4000  # training windows taken from toxic texts
@@ -54,6 +55,20 @@ def _symbols() -> np.ndarray:
 
 
 SYMBOLS = _symbols()
+MARKS = (0xC2, 0xE2, 0xEF)  # first bytes of the characters that are signs and blanks, zero-width ones included
+
+
+def letters(text: np.ndarray) -> np.ndarray:
+    """Symbols of one UTF-8 text: one for each letter, and one gap for each run of other characters."""
+    symbols = SYMBOLS[text]
+    for mark in MARKS:
+        at = np.flatnonzero(text == mark)
+        for k in range(1, 2 if mark < 0xE0 else 3):
+            symbols[at + k] = 0
+    symbols = symbols[text < 0xC0]
+    kept = symbols > 0
+    kept[1:] |= kept[:-1].copy()
+    return symbols[kept]
 
 
 def _spacings():
@@ -86,7 +101,7 @@ class ToxicityModel:
 
     def best_windows(self, texts: PaddedTexts) -> tuple[np.ndarray, np.ndarray]:
         """Score and place of the highest window in each piece of the padded data."""
-        symbols = np.concatenate([SYMBOLS[texts.data], np.zeros(REACH, np.uint8)])
+        symbols = np.concatenate([texts.data, np.zeros(REACH, np.uint8)])
         pieces = len(texts.data) // PIECE
         best, where = np.zeros(pieces), np.zeros(pieces, np.int64)
         for begin in range(0, len(texts.data), BLOCK):
@@ -109,7 +124,7 @@ class ToxicityModel:
         return out
 
     def probabilities(self, column: pa.Array) -> np.ndarray:
-        texts = padded_texts(column, REACH, PIECE, one_byte_letters=True)
+        texts = padded_texts(column, REACH, PIECE, letters)
         logit = self.evidence(texts, self.best_windows(texts)[0]) @ self.curve[:-1] + self.curve[-1]
         return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
 
@@ -205,17 +220,17 @@ def _telling_places(
 
 
 def train(
-    texts: pa.Array, labels: np.ndarray, landmarks: int = 300, rounds: int = 3, decay: float = 0.8, seed: int = 3
+    texts: pa.Array, labels: np.ndarray, landmarks: int = 300, rounds: int = 3, machines: int = 3, decay: float = 0.8, seed: int = 3
 ) -> ToxicityModel:
-    """Fit the machine on labelled texts (1 is toxic)."""
+    """Fit on labelled texts (1 is toxic) the mean of several machines, each with landmarks and clean windows of its own."""
     toxic = labels == 1
     if toxic.all() or not toxic.any():
         share = float(toxic.mean()) if len(toxic) else 0.0
         rate = np.log(max(share, 1e-9) / max(1 - share, 1e-9))
         return ToxicityModel(np.zeros(TRIPLES, np.float32), np.array([0, 0, 0, rate]), decay)
     rng = np.random.default_rng(seed)
-    padded = padded_texts(texts, REACH, PIECE, one_byte_letters=True)
-    symbols = np.concatenate([SYMBOLS[padded.data], np.zeros(REACH, np.uint8)])
+    padded = padded_texts(texts, REACH, PIECE, letters)
+    symbols = np.concatenate([padded.data, np.zeros(REACH, np.uint8)])
     owner = np.repeat(np.arange(len(toxic)), np.diff([*padded.starts, len(padded.data)]) // PIECE)
     fit = rng.random(len(toxic)) < 0.75
     if not (toxic & fit).any() or not (~toxic & fit).any():
@@ -225,28 +240,33 @@ def train(
     positive = windows(np.maximum(rng.permutation(places)[:MOST_PLACES] - 2, 0))
     clean_pieces = np.flatnonzero((~toxic & fit)[owner])
     clean = int((~toxic & fit).sum())
-    negative = windows(rng.choice(clean_pieces, 2 * clean) * PIECE + rng.integers(0, PIECE, 2 * clean))
-    for _ in range(rounds):
-        spread = _spread(positive, rng.integers(0, 5, len(positive)))
-        examples = np.concatenate([positive, spread, negative])
-        y = np.where(np.arange(len(examples)) < 2 * len(positive), 1.0, -1.0)
-        half = landmarks // 2
-        marks = _phi(
-            np.concatenate([rng.permutation(examples[y > 0])[:half], rng.permutation(negative)[:half]]), decay
-        )
-        values, vectors = np.linalg.eigh(_kernel(marks, marks))
-        keep = values > 1e-6 * values.max()
-        project = vectors[:, keep] / np.sqrt(values[keep])
-        cost = np.where(y > 0, len(negative) / (2 * len(positive)), 1.0) ** 0.5
-        w = _squared_hinge(_kernel(_phi(examples, decay), marks) @ project, y, cost, ridge=0.1)
-        weights = np.zeros(TRIPLES)
-        np.add.at(weights, marks[0], marks[1] * (project @ w[:-1])[:, None])
-        model = ToxicityModel(weights.astype(np.float32), np.zeros(4), decay)
-        best, where = model.best_windows(padded)
-        order = np.lexsort((-best, owner))
-        rank = np.arange(len(order)) - np.searchsorted(owner, owner[order])
-        misleading = order[(rank < TOP) & (~toxic & fit)[owner[order]]]
-        negative = np.concatenate([negative, windows(where[misleading])])
+    total = np.zeros(TRIPLES)
+    for _ in range(machines):
+        negative = windows(rng.choice(clean_pieces, 2 * clean) * PIECE + rng.integers(0, PIECE, 2 * clean))
+        for _ in range(rounds):
+            spread = _spread(positive, rng.integers(0, 5, len(positive)))
+            examples = np.concatenate([positive, spread, negative])
+            y = np.where(np.arange(len(examples)) < 2 * len(positive), 1.0, -1.0)
+            half = landmarks // 2
+            marks = _phi(
+                np.concatenate([rng.permutation(examples[y > 0])[:half], rng.permutation(negative)[:half]]), decay
+            )
+            values, vectors = np.linalg.eigh(_kernel(marks, marks))
+            keep = values > 1e-6 * values.max()
+            project = vectors[:, keep] / np.sqrt(values[keep])
+            cost = np.where(y > 0, len(negative) / (2 * len(positive)), 1.0) ** 0.5
+            w = _squared_hinge(_kernel(_phi(examples, decay), marks) @ project, y, cost, ridge=0.1)
+            weights = np.zeros(TRIPLES)
+            np.add.at(weights, marks[0], marks[1] * (project @ w[:-1])[:, None])
+            model = ToxicityModel(weights.astype(np.float32), np.zeros(4), decay)
+            best, where = model.best_windows(padded)
+            order = np.lexsort((-best, owner))
+            rank = np.arange(len(order)) - np.searchsorted(owner, owner[order])
+            misleading = order[(rank < TOP) & (~toxic & fit)[owner[order]]]
+            negative = np.concatenate([negative, windows(where[misleading])])
+        total += model.weights / machines
+    model = ToxicityModel(total.astype(np.float32), np.zeros(4), decay)
+    best, _ = model.best_windows(padded)
     check = ~fit if (toxic & ~fit).any() and (~toxic & ~fit).any() else fit
     blank = np.zeros((2 + check.sum() // 50, 3))  # texts without a letter are clean
     evidence = np.concatenate([model.evidence(padded, best)[check], blank])
@@ -255,6 +275,9 @@ def train(
 
 
 def train_on_labels(docs: DataFrame, labels: DataFrame, per_label: int = 2500) -> ToxicityModel:
-    """Fit on at most ``per_label`` toxic and as many clean texts among the labelled documents."""
+    """Fit on at most ``per_label`` toxic and as many clean texts among the labelled documents.
+
+    Of the longest ones it reads a passage, as ``labelled_texts`` describes.
+    """
     sample = labelled_texts(docs, labels, "toxic", {"text": F.col("text")}, per_label)
     return train(whole_column(sample, "text"), sample["label"].to_numpy())
