@@ -80,6 +80,48 @@ def test_near_repeats_count_each_neighbour(spark):
     assert near_repeat_trips(trips, 0).count() == 2
 
 
+@pytest.mark.parametrize("max_seconds", [0, 7, 60])
+def test_near_repeats_across_the_edges_of_spans(spark, max_seconds):
+    rng = random.Random(max_seconds)
+    hour = dt.datetime(1969, 12, 31, 23, 0)
+    starts = [hour + dt.timedelta(seconds=rng.choice([0, 3600, 7200]) + rng.randrange(-70, 70)) for _ in range(150)]
+    rows = [trip(DOLocationID=rng.choice([1, 2]), VendorID=i, tpep_pickup_datetime=at, seconds=600 + rng.randrange(-40, 40)) for i, at in enumerate(starts)]
+    rows += [row | {"VendorID": 1000 + i} for i, row in enumerate(rows[:20])]
+    reach = dt.timedelta(seconds=max_seconds)
+    times = ("tpep_pickup_datetime", "tpep_dropoff_datetime")
+    expected = {
+        a["VendorID"]: near
+        for a in rows
+        if (near := sum(a["DOLocationID"] == b["DOLocationID"] and all(abs(a[t] - b[t]) <= reach for t in times) for b in rows) - 1)
+    }
+    assert {r.vendor_id: r.near_repeats for r in near_repeat_trips(typed(spark, rows), max_seconds).collect()} == expected
+
+
+def shuffled_rows(plan) -> int:
+    """Rows that the exchanges of an executed plan wrote."""
+    written = plan.metrics().get("shuffleRecordsWritten")
+    children = plan.children()
+    return (written.get().value() if written.isDefined() else 0) + sum(shuffled_rows(children.apply(i)) for i in range(children.size()))
+
+
+def test_near_repeats_copy_few_trips(spark, tmp_path):
+    rng = random.Random(5)
+    rows = [trip(PULocationID=rng.randrange(1, 60), tpep_pickup_datetime=after(rng.randrange(10**6)), seconds=rng.randrange(60, 3000)) for _ in range(2000)]
+    typed(spark, rows).write.parquet(f"{tmp_path}/trips")
+    # A fixed plan lists its exchanges; without broadcasts it is the plan of a large table.
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = near_repeat_trips(spark.read.parquet(f"{tmp_path}/trips"))
+        found.collect()
+        assert 0 < shuffled_rows(found._jdf.queryExecution().executedPlan()) < 4 * len(rows)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_queries_on_a_date_or_a_zone_read_a_small_part(spark, tmp_path):
     rng = random.Random(1)
     start = dt.datetime(2025, 7, 1)

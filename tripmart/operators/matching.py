@@ -73,31 +73,30 @@ def near_repeat_trips(trips: DataFrame, max_seconds: int = 60) -> DataFrame:
     their drop-off times lie at most ``max_seconds`` apart.
 
     Trips with equal times and keys are first counted as one. Time is then cut, at pickup and at drop-off,
-    into spans of ``max_seconds``: near repeats lie in the same or in neighbouring spans, so each
-    distinct trip is looked up in nine places of one span squared, and a busy route is
-    spread over all its spans.
+    into spans much longer than ``max_seconds``, so a busy route is spread over many tasks. A trip
+    close to the edge of its span also visits the next one, so every trip meets all its near
+    repeats within its own span and few trips are copied.
     """
     if max_seconds < 0:
         raise ValueError("max_seconds must not be negative")
-    span = max(max_seconds, 1) * 1_000_000
+    reach = max_seconds * 1_000_000
+    # A trip is compared with those picked up within reach that share its drop-off span, so that one is shorter.
+    spans = {"picked": 60 * max(reach, 1_000_000), "dropped": 10 * max(reach, 1_000_000)}
 
     times = {"picked": "tpep_pickup_datetime", "dropped": "tpep_dropoff_datetime"}
     moment = {name: micros(column) for name, column in times.items()}
     distinct = trips.groupBy(*REPEAT_KEYS, *[value.alias(name) for name, value in moment.items()]).agg(F.count(F.lit(1)).alias("copies"))
-    spans = [F.floor(F.col(name) / span) for name in times]
-    stored = distinct.select(*[F.col(c).alias(f"other_{c}") for c in (*REPEAT_KEYS, *times, "copies")], *[s.alias(f"in_{n}") for s, n in zip(spans, times)])
-    visits = distinct
-    for name, value in zip(times, spans):
-        visits = visits.withColumn(f"at_{name}", F.explode(F.sequence(value - 1, value + 1)))
-    near = F.lit(True)
-    for key in REPEAT_KEYS:
-        near &= F.col(key).eqNullSafe(F.col(f"other_{key}"))
-    for name in times:
-        near &= (F.col(f"at_{name}") == F.col(f"in_{name}")) & (F.abs(F.col(name) - F.col(f"other_{name}")) <= max_seconds * 1_000_000)
+    visits, at_home = distinct, F.lit(True)
+    for name, span in spans.items():
+        first, own, last = (F.floor((F.col(name) + shift) / span) for shift in (-reach, 0, reach))
+        visits = visits.withColumn(f"at_{name}", F.explode(F.sequence(first, last)))
+        at_home &= F.col(f"at_{name}") == own
+    picked_near = Window.partitionBy(*REPEAT_KEYS, *[f"at_{name}" for name in spans]).orderBy("picked").rangeBetween(-reach, reach)
+    near = F.filter("others", lambda other: F.abs(other["dropped"] - F.col("dropped")) <= reach)
     repeats = (
-        visits.join(stored, near)
-        .groupBy(*REPEAT_KEYS, *times)
-        .agg((F.sum("other_copies") - 1).alias("near_repeats"))
+        visits.withColumn("others", F.collect_list(F.struct("dropped", "copies")).over(picked_near))
+        .where(at_home)
+        .select(*REPEAT_KEYS, *times, (F.aggregate(near, F.lit(0).cast("long"), lambda total, other: total + other["copies"]) - 1).alias("near_repeats"))
         .where("near_repeats > 0")
     )
     same = F.lit(True)
