@@ -96,3 +96,9 @@ def test_parts_grow_with_the_stored_size(spark, tmp_path):
     few, many = (maintenance.parts_for_size(spark, str(tmp_path / str(n)), part_bytes=20_000) for n in (1_000, 100_000))
     assert few < many
     assert maintenance.parts_for_size(spark, str(tmp_path / "100000")) == 1
+
+
+def test_compaction_bounds_what_one_task_sorts(spark, tmp_path):
+    with open(tmp_path / "stored", "wb") as stored:
+        stored.truncate(200 << 20)  # a made-up file of holes, which takes no disk space
+    assert maintenance.files_for_compaction(spark, str(tmp_path)) == 4

@@ -401,7 +401,7 @@ def compact_trips(spark: SparkSession, zone: str, files: int | None = None) -> D
     """Rewrite a loaded typed table as a few sorted files at a new location; return them."""
     loaded = load_zone(spark, zone)
     work, table = loaded.work, loaded.table
-    files = files or maintenance.parts_for_size(spark, f"{work}/table")
+    files = files or maintenance.files_for_compaction(spark, f"{work}/table")
     return maintenance.compact_trips(spark, table, f"{work}/compacted", files)
 
 
